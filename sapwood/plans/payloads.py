@@ -159,7 +159,7 @@ WHERE f.plant_id IS NOT NULL
 
 # New members: ids are max(stored id) + position in key order, nulls last;
 # when a key's hits disagree, its earliest hit (fetched_at, requested_id) wins.
-_NEW_MEMBERS_SQL = _FLAT_SQL + _SCAN_SQL + f""",
+NEW_MEMBERS_SQL = _FLAT_SQL + _SCAN_SQL + f""",
 nc AS (
     SELECT CAST((SELECT coalesce(max(country_id), 0) FROM countries)
                 + row_number() OVER (ORDER BY country NULLS LAST) AS BIGINT) AS country_id, country
@@ -201,16 +201,11 @@ nb AS (
 )
 """
 
-NEW_COUNTRIES_SQL = _NEW_MEMBERS_SQL + "SELECT * FROM nc"
-NEW_LOCATIONS_SQL = _NEW_MEMBERS_SQL + "SELECT * FROM nl"
-NEW_PLANTS_SQL = _NEW_MEMBERS_SQL + "SELECT * FROM np"
-NEW_BOTANISTS_SQL = _NEW_MEMBERS_SQL + "SELECT * FROM nb"
-SYNC_DIMENSIONS_SQL = _NEW_MEMBERS_SQL + """
-SELECT 'countries' AS dimension, CAST(count(*) AS BIGINT) AS rows_added FROM nc
-UNION ALL SELECT 'locations', CAST(count(*) AS BIGINT) FROM nl
-UNION ALL SELECT 'plants', CAST(count(*) AS BIGINT) FROM np
-UNION ALL SELECT 'botanists', CAST(count(*) AS BIGINT) FROM nb
-"""
+NEW_COUNTRIES_SQL = NEW_MEMBERS_SQL + "SELECT * FROM nc"
+NEW_LOCATIONS_SQL = NEW_MEMBERS_SQL + "SELECT * FROM nl"
+NEW_PLANTS_SQL = NEW_MEMBERS_SQL + "SELECT * FROM np"
+NEW_BOTANISTS_SQL = NEW_MEMBERS_SQL + "SELECT * FROM nb"
+
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,12 @@ def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema (or ``schema`` when given)."""
     declared = schema or schemas.STORED_TABLES.get(name)
-    reader = spark.read if declared is None else spark.read.schema(declared)
-    return reader.parquet(table_path(spark, root, name))
+    if declared is None:
+        return spark.read.parquet(table_path(spark, root, name))
+    # Partition columns of the stored layout (such as the ingest batch) are not
+    # part of the table's declared columns.
+    df = spark.read.schema(declared).parquet(table_path(spark, root, name))
+    return df.select(*declared.fieldNames())
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
