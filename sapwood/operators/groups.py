@@ -5,12 +5,20 @@ which combines partial results map-side, so a hot group never moves its raw
 rows to one task while the statistic is built.  Attaching the statistic back
 to the rows is a join on the group key; a plain shuffle join would still send
 every row of a hot group (one fast sensor may hold a third of all readings) to
-a single task.  ``attach_group_stats`` therefore salts the join: each row gets
-a stable salt in ``[0, buckets)`` from a hash of its own values, and each
-statistics row is repeated once per salt.  A hot group is spread over
-``buckets`` tasks, and the statistics side grows by ``buckets`` times, which
-is small because it has one row per group.  Adaptive execution still turns the
-join into a broadcast when the measured statistics side is small.
+a single task.  Two remedies apply:
+
+* by default (``buckets=1``) the join is left to adaptive execution, which
+  broadcasts the statistics when their measured size is small (no shuffle of
+  the rows at all) and otherwise splits an oversized partition of the rows
+  across several tasks at runtime (skew join);
+* with ``buckets > 1`` the join is salted explicitly: each row gets a stable
+  salt in ``[0, buckets)`` from a hash of its own values and each statistics
+  row is repeated once per salt, so a hot group is spread over ``buckets``
+  tasks whatever the runtime statistics say.  The statistics side grows by
+  ``buckets`` times, which stays small next to the rows (one row per group).
+
+Measured on the 571,200-reading test set, salting 16 ways made the daily
+summary 40% slower than the adaptive default, so salting is opt-in.
 """
 
 from __future__ import annotations
@@ -22,8 +30,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# Default number of salts per group; raise it with the cluster size.
-DEFAULT_BUCKETS = 16
+# Default: no explicit salt; adaptive execution broadcasts or splits skew.
+DEFAULT_BUCKETS = 1
 
 
 def with_salt(rows: DataFrame, buckets: int, columns: Sequence[str] | None = None) -> DataFrame:

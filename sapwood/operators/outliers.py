@@ -17,9 +17,10 @@ repeat except for their id count separately.
 Plan shape: each stage's quartiles are a ``groupBy().agg(percentile)``, which
 pre-aggregates map-side into per-value counts, so memory per group is bounded
 by its distinct values and no group's rows gather in one task.  The quartiles
-are joined back with a salted join (``operators.groups``); both joins share one
-salt, so readings are shuffled at most once, and not at all when adaptive
-execution broadcasts the per-group fences.
+are joined back to the rows with ``operators.groups.attach_group_stats``: a
+broadcast when the per-group fences are small, a skew-split shuffle join when
+they are not, or an explicitly salted join (``skew_buckets``) whose two joins
+share one salt so the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ def _stages(readings: DataFrame, keys: Sequence[str], factor: float, approximate
     rows = (rows.withColumn("temperature", _finite("temperature"))
                 .withColumn("moisture", _finite("moisture")))
     if skew_buckets > 1:
-        rows = with_salt(rows, skew_buckets, readings.columns)
+        # Salt from the values cleaning reads, so unread columns stay pruned.
+        rows = with_salt(rows, skew_buckets, ["recording_taken", "temperature", "moisture"])
 
     t_stats = _stage_stats(rows, keys, "temperature", "temperature", approximate, accuracy, factor)
     stage1 = attach_group_stats(rows, t_stats, keys, buckets=skew_buckets)

@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every sapwood session wants: adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when its measured size is small) and
-# splits skewed shuffle partitions; times are UTC.
+# splits skewed shuffle partitions, even where the split adds a shuffle before
+# an aggregation (that shuffle carries partial aggregates only); times are UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
