@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sapwood.schemas import ARCHIVE, ARCHIVE_PARTITIONS, SUMMARY
 
-# CSV settings for a faithful round trip: RFC 4180 quoting, no trimming.
+# CSV settings of the legacy bare layout: RFC 4180 quoting, no trimming; an
+# empty field is null there (the writer wrote nulls and '' alike).
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Our own partitions also write null as \N, so '' and null stay distinct.
+WRITE_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -76,7 +80,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     if layout == "parquet-partitioned":
         return spark.read.schema(ARCHIVE).parquet(path).select(*ARCHIVE.fieldNames())
     if layout == "csv":
-        return spark.read.schema(ARCHIVE).options(**CSV_OPTIONS).csv(path).select(*ARCHIVE.fieldNames())
+        return (spark.read.schema(ARCHIVE).options(**WRITE_CSV_OPTIONS).csv(path)
+                .select(*ARCHIVE.fieldNames()))
     rows = (spark.read.schema(SUMMARY).options(**CSV_OPTIONS).csv(f"{path}/*/*/*/*.csv")
             .withColumn("_segments", F.split(F.col("_metadata.file_path"), "/")))
     n = F.size("_segments")
@@ -104,7 +109,7 @@ def write_archive(summaries: DataFrame, root: str, fmt: str = "csv") -> None:
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(*ARCHIVE_PARTITIONS))
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(root)
+        writer.options(**WRITE_CSV_OPTIONS).csv(root)
     else:
         writer.parquet(root)
 

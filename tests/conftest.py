@@ -28,7 +28,6 @@ def data_root() -> str:
 def spark():
     from sapwood.session import build_session
 
-    checkpoints = tempfile.mkdtemp(prefix="sapwood-test-checkpoints-")
     session = build_session(
         "local[8]",
         "sapwood-tests",
@@ -36,10 +35,11 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
             "spark.driver.memory": "8g",
-            "spark.checkpoint.dir": checkpoints,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sapwood-test-checkpoints-"))
     yield session
     session.stop()
 
