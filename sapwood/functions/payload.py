@@ -2,10 +2,10 @@
 
 Payload text is parsed with ``from_json`` in two shapes: a map of top-level
 keys to raw value text (to see which keys are present, including keys whose
-value is null) and a struct of string fields (to read values).  Reading every
-value as text first means a number sent quoted, a list sent as a bare string,
-or a bare ``NaN`` token never nulls the rest of the record; each field is then
-typed on its own.
+value is null) and a struct whose leaves are all text, with the two nested
+objects as structs (to read values).  Reading every leaf as text first means a
+number sent quoted, a list sent as a bare string, or a bare ``NaN`` token never
+nulls the rest of the record; each field is then typed on its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sapwood.schemas import BOTANIST_OBJECT, LOCATION_OBJECT, PAYLOAD_BODY
+from sapwood.schemas import PAYLOAD_BODY, PAYLOAD_NESTED
 
 # Jackson options: accept a bare NaN token where a number is expected.
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
@@ -61,6 +61,12 @@ def parse_body(body: Column) -> Column:
     return F.from_json(F.trim(body), PAYLOAD_BODY, JSON_OPTIONS)
 
 
+def parse_nested_body(body: Column) -> Column:
+    """Struct of the payload's fields with ``botanist`` and ``origin_location`` as
+    structs; every leaf is raw text, so no value type can fail the parse."""
+    return F.from_json(F.trim(body), PAYLOAD_NESTED, JSON_OPTIONS)
+
+
 def json_number(text: Column) -> Column:
     """A number from raw value text, quoted or not; NaN and other text give null."""
     value = text.try_cast("double")
@@ -87,19 +93,6 @@ def first_of_list(raw: Column) -> Column:
             .otherwise(F.try_element_at(listed, F.lit(1))))
 
 
-def raw_object_field(raw_object: Column, schema, name: str) -> Column:
-    """One field, as raw text, of a nested object given as raw text; null if absent."""
-    return F.from_json(raw_object, schema, JSON_OPTIONS)[name]
-
-
-def botanist_field(raw_botanist: Column, name: str) -> Column:
-    return raw_object_field(raw_botanist, BOTANIST_OBJECT, name)
-
-
-def location_field(raw_location: Column, name: str) -> Column:
-    return raw_object_field(raw_location, LOCATION_OBJECT, name)
-
-
 def scientific_names(keys: Column, raw: Column) -> Column:
     """The listed scientific names: absent gives [], a bare string one element, JSON null null."""
     listed = string_list(raw)

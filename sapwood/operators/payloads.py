@@ -45,10 +45,12 @@ def reject_error_payloads(payloads: DataFrame) -> DataFrame:
 def flatten_payloads(hits: DataFrame) -> DataFrame:
     """One flat, typed row per hit payload, renamed as the ingest expects.
 
+    The body is parsed once into a struct whose leaves are raw text (nested
+    objects included), and once into a key map to see which keys are present.
     Times stay raw text here; ``normalize_timestamps`` parses them.
     """
     parsed = hits.select(*PAYLOAD_KEY, pj.body_keys(F.col("body")).alias("_k"),
-                         pj.parse_body(F.col("body")).alias("_p"))
+                         pj.parse_nested_body(F.col("body")).alias("_p"))
     p, keys = F.col("_p"), F.col("_k")
     botanist, origin = p["botanist"], p["origin_location"]
     return parsed.select(
@@ -60,13 +62,13 @@ def flatten_payloads(hits: DataFrame) -> DataFrame:
         pj.json_number(p["temperature"]).alias("temperature"),
         p["last_watered"].alias("last_watered"),
         p["recording_taken"].alias("recording_taken"),
-        pj.first_of_list(pj.botanist_field(botanist, "name")).alias("botanist_name"),
-        pj.botanist_field(botanist, "email").alias("email"),
-        pj.botanist_field(botanist, "phone").alias("phone"),
-        pj.location_field(origin, "city").alias("city"),
-        pj.location_field(origin, "country").alias("country"),
-        pj.json_number(pj.location_field(origin, "latitude")).alias("lat"),
-        pj.json_number(pj.location_field(origin, "longitude")).alias("long"),
+        pj.first_of_list(botanist["name"]).alias("botanist_name"),
+        botanist["email"].alias("email"),
+        botanist["phone"].alias("phone"),
+        origin["city"].alias("city"),
+        origin["country"].alias("country"),
+        pj.json_number(origin["latitude"]).alias("lat"),
+        pj.json_number(origin["longitude"]).alias("long"),
     )
 
 
@@ -93,23 +95,23 @@ def scan_until_misses(payloads: DataFrame, start_id: int = START_ID,
     ``misses`` apart, so the walk can only stop between the last hit of a
     bucket and the first hit of the next bucket, or when the next bucket is
     empty.  Per-bucket minimum and maximum (an aggregate), one equi-join of
-    each bucket to its successor and a ``min`` per run give the last kept id.
-    A virtual hit at ``start_id - 1`` starts the walk.
+    each bucket to its successor and a ``min`` per run give the last kept id;
+    a run whose first hit lies ``misses`` or more ids past the start keeps none.
     """
     k = misses
-    hits = (reject_error_payloads(payloads)
-            .filter(F.col("requested_id") >= start_id)
+    hits = (payloads.filter(pj.is_hit(F.col("body")) & (F.col("requested_id") >= start_id))
             .select("run_at", "requested_id").distinct())
-    runs = payloads.select("run_at").distinct()
-    starts = runs.select("run_at", F.lit(start_id - 1).cast("long").alias("requested_id"))
-    walk = hits.unionByName(starts).withColumn("_b", F.floor(F.col("requested_id") / k))
-    buckets = walk.groupBy("run_at", "_b").agg(F.min("requested_id").alias("_lo"),
-                                               F.max("requested_id").alias("_hi"))
+    buckets = (hits.withColumn("_b", F.floor(F.col("requested_id") / k))
+               .groupBy("run_at", "_b").agg(F.min("requested_id").alias("_lo"),
+                                            F.max("requested_id").alias("_hi")))
     following = buckets.select("run_at", (F.col("_b") - 1).alias("_b"), F.col("_lo").alias("_next"))
+    stop_here = F.col("_next").isNull() | (F.col("_next") - F.col("_hi") - 1 >= k)
     stops = (buckets.join(following, ["run_at", "_b"], "left")
-             .filter(F.col("_next").isNull() | (F.col("_next") - F.col("_hi") - 1 >= k))
-             .groupBy("run_at").agg(F.min("_hi").alias("_last")))
-    return (hits.join(stops, "run_at", "inner")
+             .groupBy("run_at")
+             .agg(F.min(F.when(stop_here, F.col("_hi"))).alias("_last"),
+                  F.min("_lo").alias("_first")))
+    reachable = stops.filter(F.col("_first") - F.lit(start_id) < k)
+    return (hits.join(reachable, "run_at", "inner")
             .filter(F.col("requested_id") <= F.col("_last"))
             .select("run_at", "requested_id"))
 

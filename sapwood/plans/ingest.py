@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sapwood import schemas
 from sapwood.operators import dimensions as dims
@@ -39,6 +39,9 @@ READING_COLUMNS = [f.name for f in schemas.READINGS.fields]
 
 RUNS_SCHEMA = StructType([schemas.PAYLOADS["run_at"]])
 
+QUARANTINE_SCHEMA = StructType([*schemas.PAYLOADS.fields, StructField("status", StringType()),
+                                StructField("reason", StringType())])
+
 
 @dataclass
 class IngestReport:
@@ -115,7 +118,8 @@ def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str |
 
     report.rows_added = {name: added[name].count() for name in store.DIMENSIONS}
     report.rows_added["readings"] = readings.count()
-    report.quarantined = rejected.count()
+    report.quarantined = (store.read_batches(spark, root, "quarantine", QUARANTINE_SCHEMA)
+                          .filter(F.col(store.BATCH) == batch).count())
     report.readings_path = f"{run_dir}/readings"
     return report
 

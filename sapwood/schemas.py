@@ -142,3 +142,10 @@ LOCATION_OBJECT = _schema(
 )
 
 STRING_LIST = ArrayType(StringType())
+
+# The same document with its two objects read as structs of raw text.
+PAYLOAD_NESTED = StructType([
+    StructField(f.name, BOTANIST_OBJECT if f.name == "botanist"
+                else LOCATION_OBJECT if f.name == "origin_location" else f.dataType, True)
+    for f in PAYLOAD_BODY.fields
+])
