@@ -62,7 +62,10 @@ FROM s2 GROUP BY plant_id, day
 DAILY_SUMMARY_SQL = _FLAGGED_SQL + """,
 g AS (
     SELECT plant_id, day,
-           avg(CASE WHEN m_ok THEN t END) AS mean_t, avg(CASE WHEN m_ok THEN m END) AS mean_m,
+           CAST(sum(CAST(CASE WHEN m_ok THEN t END AS DECIMAL(18, 6))) AS DOUBLE)
+               / count(CASE WHEN m_ok THEN t END) AS mean_t,
+           CAST(sum(CAST(CASE WHEN m_ok THEN m END AS DECIMAL(18, 6))) AS DOUBLE)
+               / count(CASE WHEN m_ok THEN m END) AS mean_m,
            count_if(m_ok) AS kept,
            count_if(NOT t_ok) AS t_out, count_if(t_ok AND NOT m_ok) AS m_out
     FROM s2 GROUP BY plant_id, day

@@ -68,12 +68,10 @@ def _close(a, b, tol):
 
 def assert_same_rows(actual_df, expected: tuple[list[str], list[tuple]], *,
                      tol: float = 1e-6, key: tuple[str, ...] | None = None,
-                     float_places: int = 1, max_mismatch_fraction: float = 0.0) -> None:
+                     float_places: int = 1) -> None:
     """Rows of ``actual_df`` equal ``expected`` as multisets, floats within ``tol``.
 
     Columns are matched by name, so the SQL's column order does not matter.
-    ``max_mismatch_fraction`` allows a share of rows to differ, for values that
-    may legitimately fall either way (a value on a fence, a mean on a half).
     """
     names, rows = expected
     columns = actual_df.columns
@@ -92,5 +90,5 @@ def assert_same_rows(actual_df, expected: tuple[list[str], list[tuple]], *,
     got.sort(key=sort_by)
     want.sort(key=sort_by)
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
-    assert len(bad) <= max_mismatch_fraction * len(want), (
+    assert not bad, (
         f"{len(bad)} of {len(want)} rows differ; first: {bad[:3]}")

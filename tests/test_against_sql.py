@@ -1,8 +1,8 @@
 """Every query that has a reference SQL statement matches it, on two table sets.
 
 The SQL (DuckDB dialect) sits beside each query in the library.  Floats agree
-within 1e-6, except where the query allows a value on a fence or an exact
-half-cent mean to fall either way.
+within 1e-6: means are exact decimal sums divided once, in the query and in
+its SQL alike, so even half-cent ties round the same way.
 """
 
 from __future__ import annotations
@@ -13,73 +13,73 @@ import pytest
 
 from support import assert_same_rows, duckdb_rows
 
-# (module, query, float tolerance, share of rows allowed to differ on a tie)
+# (module, query)
 CASES = [
-    ("cleaning", "iqr_fences", 1e-6, 0.0),
-    ("cleaning", "clean_outliers", 1e-6, 0.0),
-    ("cleaning", "outlier_counts", 1e-6, 0.0),
-    ("cleaning", "daily_summary", 0.0101, 0.0),
-    ("live", "plant_catalog", 1e-6, 0.0),
-    ("live", "wide_readings", 1e-6, 0.0),
-    ("live", "latest_readings", 1e-6, 0.0),
-    ("live", "recent_readings", 1e-6, 0.0),
-    ("live", "health_distribution", 1e-6, 0.0),
-    ("live", "moisture_alerts", 1e-6, 0.0),
-    ("live", "rank_by_measure", 1e-6, 0.0),
-    ("live", "today_statistics", 1e-6, 0.0),
-    ("live", "driest_readings", 1e-6, 0.0),
-    ("live", "default_peers", 1e-6, 0.0),
-    ("live", "compare_plants_today", 1e-6, 0.0),
-    ("live", "plant_profile", 1e-6, 0.0),
-    ("history", "archive_scan", 1e-6, 0.0),
-    ("history", "archive_day", 1e-6, 0.0),
-    ("history", "critical_plants_yesterday", 1e-6, 0.0),
-    ("history", "moisture_trends", 1e-6, 0.0),
-    ("history", "temperature_trends", 1e-6, 0.0),
-    ("history", "trend_series", 1e-6, 0.0),
-    ("history", "period_metrics", 1e-6, 0.0),
-    ("history", "outlier_leaderboard", 1e-6, 0.0),
-    ("quality", "constraint_audit", 1e-6, 0.0),
-    ("quality", "dimensions_ready", 1e-6, 0.0),
-    ("quality", "table_profile", 1e-6, 0.0),
-    ("quality", "duplicate_readings", 1e-6, 0.0),
-    ("quality", "late_readings", 1e-6, 0.0),
-    ("payloads", "payload_validation", 1e-6, 0.0),
-    ("payloads", "reject_error_payloads", 1e-6, 0.0),
-    ("payloads", "flatten_payloads", 1e-6, 0.0),
-    ("payloads", "normalize_timestamps", 1e-6, 0.0),
-    ("payloads", "scan_until_misses", 1e-6, 0.0),
-    ("payloads", "dim_country", 1e-6, 0.0),
-    ("payloads", "dim_botanist", 1e-6, 0.0),
-    ("payloads", "dim_location", 1e-6, 0.0),
-    ("payloads", "dim_plant", 1e-6, 0.0),
-    ("payloads", "resolve_readings", 1e-6, 0.0),
-    ("payloads", "new_countries", 1e-6, 0.0),
-    ("payloads", "new_locations", 1e-6, 0.0),
-    ("payloads", "new_plants", 1e-6, 0.0),
-    ("payloads", "new_botanists", 1e-6, 0.0),
-    ("ingest", "sync_dimensions", 1e-6, 0.0),
-    ("ingest", "ingest_job", 1e-6, 0.0),
-    ("archive", "archive_job", 1e-6, 0.05),
-    ("archive", "purge_archived", 1e-6, 0.0),
-    ("streams", "stream_latest_status", 1e-6, 0.0),
-    ("streams", "stream_moisture_alerts", 1e-6, 0.0),
-    ("streams", "stream_today_statistics", 1e-6, 0.0),
+    ("cleaning", "iqr_fences"),
+    ("cleaning", "clean_outliers"),
+    ("cleaning", "outlier_counts"),
+    ("cleaning", "daily_summary"),
+    ("live", "plant_catalog"),
+    ("live", "wide_readings"),
+    ("live", "latest_readings"),
+    ("live", "recent_readings"),
+    ("live", "health_distribution"),
+    ("live", "moisture_alerts"),
+    ("live", "rank_by_measure"),
+    ("live", "today_statistics"),
+    ("live", "driest_readings"),
+    ("live", "default_peers"),
+    ("live", "compare_plants_today"),
+    ("live", "plant_profile"),
+    ("history", "archive_scan"),
+    ("history", "archive_day"),
+    ("history", "critical_plants_yesterday"),
+    ("history", "moisture_trends"),
+    ("history", "temperature_trends"),
+    ("history", "trend_series"),
+    ("history", "period_metrics"),
+    ("history", "outlier_leaderboard"),
+    ("quality", "constraint_audit"),
+    ("quality", "dimensions_ready"),
+    ("quality", "table_profile"),
+    ("quality", "duplicate_readings"),
+    ("quality", "late_readings"),
+    ("payloads", "payload_validation"),
+    ("payloads", "reject_error_payloads"),
+    ("payloads", "flatten_payloads"),
+    ("payloads", "normalize_timestamps"),
+    ("payloads", "scan_until_misses"),
+    ("payloads", "dim_country"),
+    ("payloads", "dim_botanist"),
+    ("payloads", "dim_location"),
+    ("payloads", "dim_plant"),
+    ("payloads", "resolve_readings"),
+    ("payloads", "new_countries"),
+    ("payloads", "new_locations"),
+    ("payloads", "new_plants"),
+    ("payloads", "new_botanists"),
+    ("ingest", "sync_dimensions"),
+    ("ingest", "ingest_job"),
+    ("archive", "archive_job"),
+    ("archive", "purge_archived"),
+    ("streams", "stream_latest_status"),
+    ("streams", "stream_moisture_alerts"),
+    ("streams", "stream_today_statistics"),
 ]
 
 
-def _check(spark, root, module, name, tol, allowed):
+def _check(spark, root, module, name):
     mod = importlib.import_module(f"sapwood.plans.{module}")
     sql = getattr(mod, f"{name.upper()}_SQL")
     df = getattr(mod, name)(spark, root)
-    assert_same_rows(df, duckdb_rows(sql, root), tol=tol, max_mismatch_fraction=allowed)
+    assert_same_rows(df, duckdb_rows(sql, root), tol=1e-6)
 
 
-@pytest.mark.parametrize("module,name,tol,allowed", CASES, ids=[c[1] for c in CASES])
-def test_matches_sql_on_sf001(spark, sf001, module, name, tol, allowed):
-    _check(spark, sf001, module, name, tol, allowed)
+@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
+def test_matches_sql_on_sf001(spark, sf001, module, name):
+    _check(spark, sf001, module, name)
 
 
-@pytest.mark.parametrize("module,name,tol,allowed", CASES, ids=[c[1] for c in CASES])
-def test_matches_sql_on_odd_rows(spark, odd, module, name, tol, allowed):
-    _check(spark, odd, module, name, tol, allowed)
+@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, module, name):
+    _check(spark, odd, module, name)
