@@ -2,19 +2,25 @@
 
 Cleaning needs two dependent quartile passes over a whole plant-day, which a
 streaming aggregation cannot express, and gathering a plant-day into one
-state row would put a fast sensor's day in one task.  So the stream is split
-into two cheap steps per micro-batch, and the heavy step reuses the batch
-operator:
-
-1. stage the batch's readings under ``staging/day=<d>/batch_id=<n>``
-   (replacing only that partition, so a replayed batch adds nothing) and record
-   the batch's high-water event time;
-2. the watermark is the greatest high-water mark seen, minus ``delay``; a day
-   is closed once the watermark passes its end;
-3. each closed day not yet summarised is summarised from its staged readings
-   with ``summary.daily_summary`` (distributed, skew-safe) and written to
-   ``output/day=<d>``.  Closed days are never rebuilt, so readings arriving
-   behind the watermark stay staged but are not summarised.
+state row would put a fast sensor's day in one task.  So each micro-batch
+does two cheap steps and reuses the batch operator for the heavy one:
+
+1. stage the batch's readings under ``staging/rows/day=<d>/batch_id=<n>``
+   (replacing only that partition, so a replayed batch adds nothing);
+2. update a one-row progress record: the high-water event time seen so far
+   and the open days (staged, not yet closed).  The watermark is the
+   high-water mark minus ``delay``; an open day closes once the watermark
+   passes its end.  Each closed day is summarised from its own staging
+   folder with ``summary.daily_summary`` (distributed, skew-safe) and written
+   to ``output/day=<d>``.
+
+A batch reads only the record of the batch before it and the folders of the
+days it closes, so its cost does not grow with the age of the stream.  Days
+close in watermark order and are never rebuilt: readings that arrive for a
+day whose end the watermark had already passed are staged but not
+summarised, as a streaming aggregation drops rows behind its watermark.  A
+replayed batch starts from the same record, closes the same days and
+overwrites the same output partitions.
 
 A batch's high-water mark is a high percentile of its event times rather than
 the maximum, so a few sensors with clocks years ahead cannot close days early.
@@ -26,43 +32,85 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from sapwood import schemas
 from sapwood.operators.summary import daily_summary
-from sapwood.streaming.sinks import BATCH_ID, path_exists, run_available
+from sapwood.streaming.sinks import BATCH_ID, path_exists, run_available, write_batch_partition
 
 HIGH_WATER_QUANTILE = 0.999
 
-
-def _stage(batch: DataFrame, staging: str, batch_id: int) -> None:
-    (batch.filter(F.col("recording_taken").isNotNull())
-          .withColumn("day", F.to_date("recording_taken"))
+PROGRESS_SCHEMA = "high_water timestamp_ntz, open_days array<date>"
+
+
+def _day_end(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+
+
+def _previous_progress(spark: SparkSession, staging: str,
+                       batch_id: int) -> tuple[dt.datetime | None, list[dt.date]]:
+    """High-water mark and open days as left by the last batch before ``batch_id``.
+
+    Micro-batch ids are consecutive, so this is normally the record of
+    ``batch_id - 1``, read by its path; other records are read only if it is
+    missing.
+    """
+    root = f"{staging}/progress"
+    previous = f"{root}/{BATCH_ID}={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, previous):
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(previous).first()
+    elif path_exists(spark, root):
+        row = (spark.read.parquet(root).filter(F.col(BATCH_ID) < batch_id)
+               .orderBy(F.col(BATCH_ID).desc()).select("high_water", "open_days").first())
+    else:
+        row = None
+    if row is None:
+        return None, []
+    return row["high_water"], list(row["open_days"] or [])
+
+
+def advance(previous_high: dt.datetime | None, open_days: list[dt.date],
+            batch_high: dt.datetime | None, batch_days: list[dt.date],
+            delay: dt.timedelta) -> tuple[dt.datetime | None, list[dt.date], list[dt.date]]:
+    """Move the watermark over one batch: (high-water mark, days still open, days closed now).
+
+    A batch day whose end the previous watermark had already passed is late and
+    opens nothing.
+    """
+    before = previous_high - delay if previous_high is not None else None
+    fresh = {d for d in batch_days if before is None or _day_end(d) > before}
+    candidates = sorted(set(open_days) | fresh)
+    highs = [h for h in (previous_high, batch_high) if h is not None]
+    high = max(highs) if highs else None
+    now = high - delay if high is not None else None
+    closed = [d for d in candidates if now is not None and _day_end(d) <= now]
+    return high, [d for d in candidates if d not in closed], closed
+
+
+def _stage(batch: DataFrame, staging: str, batch_id: int) -> tuple[dt.datetime | None, list[dt.date]]:
+    """Stage the batch's timed readings; return its high-water mark and its days."""
+    timed = batch.filter(F.col("recording_taken").isNotNull())
+    (timed.withColumn("day", F.to_date("recording_taken"))
           .withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("day", BATCH_ID).parquet(f"{staging}/rows"))
-    (batch.filter(F.col("recording_taken").isNotNull())
-          .agg(F.percentile_approx("recording_taken", HIGH_WATER_QUANTILE).alias("high_water"))
-          .withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(BATCH_ID).parquet(f"{staging}/progress"))
-
-
-def closed_days(spark: SparkSession, staging: str, output: str, delay: dt.timedelta) -> DataFrame:
-    """Staged days whose end the watermark has passed and that have no summary yet."""
-    high_water = spark.read.parquet(f"{staging}/progress").agg(F.max("high_water")).scalar()
-    watermark = high_water - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
-    days = spark.read.parquet(f"{staging}/rows").select("day").distinct()
-    day_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    days = days.filter(day_end <= watermark)
-    if path_exists(spark, output):
-        days = days.join(spark.read.parquet(output).select("day").distinct(), "day", "left_anti")
-    return days
-
-
-def summarise_closed(spark: SparkSession, plants: DataFrame, staging: str, output: str,
-                     delay: dt.timedelta) -> None:
-    """Summarise every closed, unsummarised day from its staged readings."""
-    days = closed_days(spark, staging, output, delay)
-    staged = spark.read.parquet(f"{staging}/rows").join(days, "day", "left_semi").drop("day", BATCH_ID)
+    # One row: a quantile sketch and the set of distinct days (bounded by the
+    # calendar span of the batch, not by its rows).
+    stats = timed.agg(
+        F.percentile_approx("recording_taken", HIGH_WATER_QUANTILE).alias("high_water"),
+        F.collect_set(F.to_date("recording_taken")).alias("days")).first()
+    return stats["high_water"], list(stats["days"] or [])
+
+
+def summarise_days(spark: SparkSession, plants: DataFrame, staging: str, output: str,
+                   days: list[dt.date]) -> None:
+    """Summarise the given days from their staging folders into ``output/day=<d>``."""
+    if not days:
+        return
+    rows = f"{staging}/rows"
+    staged = (spark.read.option("basePath", rows)
+              .parquet(*[f"{rows}/day={d.isoformat()}" for d in days])
+              .drop("day", BATCH_ID))
     (daily_summary(staged, plants)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(output))
@@ -73,8 +121,13 @@ def start_daily_summary(readings: DataFrame, plants: DataFrame, staging: str, ou
                         trigger_now: bool = True, every: str = "1 minute"):
     """Run the closed-day summary stream; summaries land in ``output`` partitioned by day."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        _stage(batch, staging, batch_id)
-        summarise_closed(batch.sparkSession, plants, staging, output, delay)
+        spark = batch.sparkSession
+        previous_high, open_days = _previous_progress(spark, staging, batch_id)
+        batch_high, batch_days = _stage(batch, staging, batch_id)
+        high, still_open, closed = advance(previous_high, open_days, batch_high, batch_days, delay)
+        summarise_days(spark, plants, staging, output, closed)
+        record = spark.createDataFrame([(high, still_open)], PROGRESS_SCHEMA)
+        write_batch_partition(record, f"{staging}/progress", batch_id)
 
     writer = readings.writeStream.foreachBatch(process)
     if not trigger_now:
@@ -83,7 +136,10 @@ def start_daily_summary(readings: DataFrame, plants: DataFrame, staging: str, ou
 
 
 def summaries(spark: SparkSession, output: str) -> DataFrame:
-    """The summaries emitted so far, in the daily summary's columns."""
+    """The summaries emitted so far, in the daily summary's columns; empty before any day closes."""
+    if not path_exists(spark, output):
+        empty = StructType([StructField("day", DateType()), *schemas.SUMMARY.fields])
+        return spark.createDataFrame([], empty)
     return spark.read.parquet(output).select(
         "day", "plant_id", "common_name", "scientific_name", "avg_temperature", "avg_moisture",
         "temperature_outliers", "moisture_outliers")

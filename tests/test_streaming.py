@@ -67,6 +67,52 @@ def test_daily_summary_stream_matches_batch_on_closed_days(spark, tiny):
     assert newest not in days
 
 
+def test_watermark_closes_days_in_order_and_ignores_late_days():
+    hour = dt.timedelta(hours=1)
+    d1, d2, d3 = dt.date(2026, 2, 1), dt.date(2026, 2, 2), dt.date(2026, 2, 3)
+    # First batch: readings of d1 and d2 up to 00:30 on d2; nothing has closed.
+    high, still_open, closed = summary.advance(None, [], dt.datetime(2026, 2, 2, 0, 30),
+                                               [d1, d2], hour)
+    assert (still_open, closed) == ([d1, d2], [])
+    # Second batch reaches 01:30 on d2: d1 closes, d2 stays open.
+    high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 2, 1, 30),
+                                               [d2], hour)
+    assert (high, still_open, closed) == (dt.datetime(2026, 2, 2, 1, 30), [d2], [d1])
+    # A batch of late d1 rows with an older high-water mark closes nothing and reopens nothing.
+    high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 1, 9),
+                                               [d1], hour)
+    assert (high, still_open, closed) == (dt.datetime(2026, 2, 2, 1, 30), [d2], [])
+    # A batch that jumps two days ahead closes d2 and the new d3 at once.
+    high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 4, 2),
+                                               [d3], hour)
+    assert (still_open, closed) == ([], [d2, d3])
+    # An empty batch changes nothing.
+    assert summary.advance(high, still_open, None, [], hour) == (high, [], [])
+
+
+def test_daily_summary_stream_resumes_from_its_progress(spark, tiny):
+    run = new_run_dir(spark, "test-summary-restart")
+    readings = read_table(spark, tiny, "readings")
+    plants = read_table(spark, tiny, "plants")
+    days = sorted(r.day for r in readings.select(F.to_date("recording_taken").alias("day"))
+                  .dropna().distinct().collect())
+    middle = days[len(days) // 2]
+    readings.filter(F.to_date("recording_taken") < middle).write.parquet(f"{run}/landing/a")
+    stream = spark.readStream.schema(schemas.READINGS).parquet(f"{run}/landing/*")
+    summary.start_daily_summary(stream, plants, f"{run}/staging", f"{run}/output",
+                                f"{run}/checkpoint")
+    first = {r.day for r in summary.summaries(spark, f"{run}/output").select("day").distinct().collect()}
+    readings.filter(~(F.to_date("recording_taken") < middle)).write.parquet(f"{run}/landing/b")
+    stream = spark.readStream.schema(schemas.READINGS).parquet(f"{run}/landing/*")
+    summary.start_daily_summary(stream, plants, f"{run}/staging", f"{run}/output",
+                                f"{run}/checkpoint")
+    streamed = summary.summaries(spark, f"{run}/output")
+    both = {r.day for r in streamed.select("day").distinct().collect()}
+    assert first and first < both and days[-1] not in both
+    batch = batch_summary.daily_summary(readings, plants).filter(F.col("day").isin(sorted(both)))
+    assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
+
+
 def test_stream_ingest_skips_replays_and_runs_landed_twice(spark, tiny):
     root = new_run_dir(spark, "test-stream-store")
     store.create_store(spark, tiny, root, with_archive=False)
