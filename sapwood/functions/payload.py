@@ -10,6 +10,8 @@ nulls the rest of the record; each field is then typed on its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,21 +31,39 @@ def body_keys(body: Column) -> Column:
     return F.from_json(F.trim(body), "map<string,string>", JSON_OPTIONS)
 
 
+# An empty JSON array, with JSON white space inside the brackets.
+_EMPTY_ARRAY = r"^\[[ \t\r\n]*\]$"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once per row, however often ``use`` reads it.
+
+    The value is bound as the variable of a one-element ``transform``, so the
+    optimizer cannot copy it into each place it is read (as it does when it
+    pushes a filter through the projection that computed the value).
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _object_status(keys: Column) -> Column:
+    return (F.when(keys.isNull(), "malformed")
+            .when(F.size(keys) == 0, "empty")
+            .when(F.map_contains_key(keys, "error"), "error")
+            .otherwise("ok"))
+
+
 def payload_status(body: Column) -> Column:
     """'empty', 'malformed', 'error' or 'ok' for one payload body.
 
     Empty: blank, null, JSON ``null``, ``{}`` or ``[]``.  Malformed: not JSON,
     or JSON that is not an object.  Error: an object with an ``error`` key,
-    whatever its value.  Surrounding white space is ignored.
+    whatever its value.  Surrounding white space is ignored.  The body is
+    parsed at most once.
     """
     text = F.trim(body)
-    keys = body_keys(body)
     return (F.when(body.isNull() | (text == "") | (text == "null"), "empty")
-            .when(F.json_array_length(text) == 0, "empty")
-            .when(keys.isNull(), "malformed")
-            .when(F.size(keys) == 0, "empty")
-            .when(F.map_contains_key(keys, "error"), "error")
-            .otherwise("ok"))
+            .when(text.rlike(_EMPTY_ARRAY), "empty")
+            .otherwise(_once(body_keys(body), _object_status)))
 
 
 def error_reason(body: Column) -> Column:

@@ -124,9 +124,9 @@ def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str |
     return report
 
 
-def _working_store(spark: SparkSession, source_root: str) -> str:
+def _working_store(spark: SparkSession, source_root: str, with_readings: bool = True) -> str:
     root = new_run_dir(spark, "store")
-    store.create_store(spark, source_root, root, with_archive=False)
+    store.create_store(spark, source_root, root, with_archive=False, with_readings=with_readings)
     return root
 
 
@@ -145,7 +145,7 @@ def sync_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per dimension with the number of rows it gained.
     """
-    work = _working_store(spark, root)
+    work = _working_store(spark, root, with_readings=False)
     run_dir = new_run_dir(spark, "sync")
     flat = _stage(pl.flatten_payloads(pl.scanned_hits(read_payloads(spark, root))), f"{run_dir}/flat")
     added = sync_new_members(flat, work, run_dir)

@@ -61,15 +61,19 @@ def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame
 
 
 def create_store(spark: SparkSession, source_root: str, root: str,
-                 with_archive: bool = True) -> None:
+                 with_archive: bool = True, with_readings: bool = True) -> None:
     """Fill a new store at ``root`` from the tables under ``source_root``.
 
-    The fact table becomes ingest batch ``initial``.
+    The fact table becomes ingest batch ``initial``; without ``with_readings``
+    (for work that only touches the dimensions) the store starts with an
+    empty fact table instead of a copy.
     """
     for name in DIMENSIONS:
         conform(read_table(spark, source_root, name), name).write.mode("errorifexists").parquet(
             table_dir(root, name))
-    write_batch(read_table(spark, source_root, "readings"), root, "readings", "initial")
+    readings = (read_table(spark, source_root, "readings") if with_readings
+                else spark.createDataFrame([], schemas.READINGS))
+    write_batch(readings, root, "readings", "initial")
     if with_archive:
         archive = read_archive(spark, table_dir(source_root, "daily_summaries"))
         write_archive(archive, table_dir(root, "daily_summaries"))

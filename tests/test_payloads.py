@@ -43,6 +43,8 @@ def payloads(spark, bodies, run=RUN):
     ("", "empty"), ("   ", "empty"), ("null", "empty"), ("{}", "empty"), ("[]", "empty"),
     ("[1, 2]", "malformed"), ('"text"', "malformed"), ('{"plant_id": 3, "na', "malformed"),
     ("not json", "malformed"),
+    ("[ ]", "empty"), ("[\n\t]", "empty"), ("{ }", "empty"), ("[[]]", "malformed"),
+    ("[{}]", "malformed"), ("[", "malformed"),
     ('{"plant_id": 3, "soil_moisture": NaN}', "ok"),
     (' {"plant_id": 3} ', "ok"),
 ])
