@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from sapwood import schemas
 from sapwood.functions.health import alert_level, health_status
-from sapwood.streaming.sinks import batch_writer, current_view, run_available
+from sapwood.streaming.sinks import current_view, keyed_state_writer, run_available
 
 LATEST_STATE = StructType([
     StructField("plant_id", LongType()),
@@ -46,7 +46,7 @@ def start_latest_status(readings: DataFrame, plants: DataFrame, sink: str, check
                         trigger_now: bool = True, every: str = "1 minute"):
     """Run the latest-status aggregation into ``sink`` (one partition per micro-batch)."""
     writer = (latest_per_plant(readings, plants).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(sink)))
+              .foreachBatch(keyed_state_writer(sink, ["plant_id"], LATEST_STATE)))
     if not trigger_now:
         writer = writer.trigger(processingTime=every)
     return run_available(writer, checkpoint, trigger_now)
@@ -54,14 +54,14 @@ def start_latest_status(readings: DataFrame, plants: DataFrame, sink: str, check
 
 def latest_status(spark: SparkSession, sink: str) -> DataFrame:
     """Current latest reading per plant from the sink, with its health status."""
-    state = current_view(spark, sink, ["plant_id"], LATEST_STATE)
+    state = current_view(spark, sink, LATEST_STATE)
     return state.select("plant_id", "common_name", "id", "recording_taken", "moisture",
                         "temperature", "last_watered", health_status("moisture").alias("health_status"))
 
 
 def moisture_alerts(spark: SparkSession, sink: str, botanists: DataFrame) -> DataFrame:
     """Plants whose current latest moisture is critical or low, with the botanist to call."""
-    state = current_view(spark, sink, ["plant_id"], LATEST_STATE)
+    state = current_view(spark, sink, LATEST_STATE)
     alerts = state.filter(alert_level("moisture").isNotNull())
     people = botanists.select("botanist_id", "botanist_name")
     return (alerts.join(people, "botanist_id", "left")
@@ -105,7 +105,7 @@ def start_day_statistics(readings: DataFrame, sink: str, checkpoint: str, *,
                          trigger_now: bool = True, every: str = "1 minute"):
     """Run the per-day statistics aggregation into ``sink``."""
     writer = (statistics_per_day(readings).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(sink)))
+              .foreachBatch(keyed_state_writer(sink, ["day"], DAY_STATS)))
     if not trigger_now:
         writer = writer.trigger(processingTime=every)
     return run_available(writer, checkpoint, trigger_now)
@@ -113,4 +113,4 @@ def start_day_statistics(readings: DataFrame, sink: str, checkpoint: str, *,
 
 def day_statistics(spark: SparkSession, sink: str) -> DataFrame:
     """Current statistics per day from the sink."""
-    return current_view(spark, sink, ["day"], DAY_STATS)
+    return current_view(spark, sink, DAY_STATS)

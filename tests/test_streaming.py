@@ -16,6 +16,7 @@ from sapwood.sources import store
 from sapwood.sources.tables import read_table
 from sapwood.streaming import ingest as stream_ingest
 from sapwood.streaming import status, summary
+from sapwood.streaming.sinks import current_view, keyed_state_writer
 
 
 def test_latest_status_survives_a_restart(spark, tiny):
@@ -67,6 +68,22 @@ def test_daily_summary_stream_matches_batch_on_closed_days(spark, tiny):
     assert newest not in days
 
 
+def test_keyed_state_snapshots_replace_changed_keys_and_survive_a_replay(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("k", LongType()), StructField("v", StringType())])
+    sink = new_run_dir(spark, "test-keyed-sink")
+    write = keyed_state_writer(sink, ["k"], schema)
+    assert current_view(spark, sink, schema).count() == 0
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    write(spark.createDataFrame([(2, "b2"), (3, "c"), (None, "n")], schema), 1)
+    write(spark.createDataFrame([(None, "n2"), (1, "a2")], schema), 2)
+    # A replay of the last batch writes the same snapshot again.
+    write(spark.createDataFrame([(None, "n2"), (1, "a2")], schema), 2)
+    got = sorted(current_view(spark, sink, schema).collect(), key=lambda r: (r.k is None, r.k))
+    assert [(r.k, r.v) for r in got] == [(1, "a2"), (2, "b2"), (3, "c"), (None, "n2")]
+
+
 def test_watermark_closes_days_in_order_and_ignores_late_days():
     hour = dt.timedelta(hours=1)
     d1, d2, d3 = dt.date(2026, 2, 1), dt.date(2026, 2, 2), dt.date(2026, 2, 3)
