@@ -36,7 +36,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """The committed ``batch_id=<n>`` partitions under ``path``, from its folder listing."""
     if not path_exists(spark, path):
         return []
@@ -53,7 +53,7 @@ def _snapshot_before(spark: SparkSession, path: str, batch_id: int, schema) -> D
     previous = f"{path}/{BATCH_ID}={batch_id - 1}"
     if batch_id > 0 and path_exists(spark, previous):
         return spark.read.schema(schema).parquet(previous)
-    earlier = [i for i in _batch_ids(spark, path) if i < batch_id]
+    earlier = [i for i in batch_ids(spark, path) if i < batch_id]
     if not earlier:
         return None
     return spark.read.schema(schema).parquet(f"{path}/{BATCH_ID}={earlier[-1]}")
@@ -90,7 +90,7 @@ def current_view(spark: SparkSession, path: str, schema) -> DataFrame:
     ``schema`` describes the rows (without the batch id).  An absent sink reads
     as an empty table.
     """
-    ids = _batch_ids(spark, f"{path}/snapshot")
+    ids = batch_ids(spark, f"{path}/snapshot")
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/snapshot/{BATCH_ID}={ids[-1]}")
