@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sapwood.llm.similar_sets import candidate_groups, prefix_sizes
-from sapwood.llm.staging import KeyFilter, components, stage, table
+from sapwood.llm.staging import KeyFilter, components, rows_with_key, stage, table
 from sapwood.llm.words import SpanHasher, Texts, mix, split_words
 
 _EXTRA = 10
@@ -149,7 +149,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = signed.where("size > 0").groupBy("size", "key").agg(F.min("id").alias("first"))
     members = stage(signed.select("id", "size", "key").join(classes, ["size", "key"], "left")
                     .select("id", "size", F.coalesce("first", "id").alias("first")), "classes")
-    distinct = signed.join(members.where("id = first and size > 0").select("id"), "id", "left_semi")
+    firsts = members.where("id = first and size > 0").select(F.xxhash64("id").alias("spot"))
+    distinct = rows_with_key(signed.select("id", "size", "prefix", F.xxhash64("id").alias("spot")), firsts, "spot")
     blocks = stage(candidate_groups(distinct.select("id", "size", "prefix"), percent, _EXTRA), "blocks")
     links = (_full_sets(docs, blocks.select("id").distinct(), length).join(blocks, "id")
              .groupBy("group", "left", "right")
