@@ -17,18 +17,34 @@ from pyspark.sql import functions as F
 
 from sapwood.schemas import PAYLOAD_BODY, PAYLOAD_NESTED
 
-# Jackson options: accept a bare NaN token where a number is expected.
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+# Standard JSON, but for a bare NaN token where a number is expected.
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
-# Raw text a bare NaN number token becomes when read into a string field.
-NAN_TOKEN = '"NaN"'
+# White space that JSON allows around a value.
+_JSON_SPACE = " \t\r\n"
 
-STATUSES = ("ok", "error", "empty", "malformed")
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_INFINITE = r"\b(?:Infinity|INF)\b"
+
+# A decimal number, as JSON writes it or with a sign or point in front.
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
+def _bare(body: Column) -> Column:
+    return F.btrim(body, F.lit(_JSON_SPACE))
 
 
 def body_keys(body: Column) -> Column:
-    """Map of top-level key to raw value text; null when the body is not a JSON object."""
-    return F.from_json(F.trim(body), "map<string,string>", JSON_OPTIONS)
+    """Map of top-level key to raw value text; null when the body is not one JSON object.
+
+    Reading the text as the only element of a list makes anything after the object an error.
+    Infinite numbers, which the parser takes along with NaN, are refused outside strings.
+    """
+    text = _bare(body)
+    infinite = text.rlike(_INFINITE) & F.regexp_replace(text, _STRING, "").rlike(_INFINITE)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    return F.when(text.startswith("{") & ~infinite,
+                  _once(listed, lambda found: F.when(F.size(found) == 1, found[0])))
 
 
 # An empty JSON array, with JSON white space inside the brackets.
@@ -60,7 +76,7 @@ def payload_status(body: Column) -> Column:
     whatever its value.  Surrounding white space is ignored.  The body is
     parsed at most once.
     """
-    text = F.trim(body)
+    text = _bare(body)
     return (F.when(body.isNull() | (text == "") | (text == "null"), "empty")
             .when(text.rlike(_EMPTY_ARRAY), "empty")
             .otherwise(_once(body_keys(body), _object_status)))
@@ -78,25 +94,24 @@ def is_hit(body: Column) -> Column:
 
 def parse_body(body: Column) -> Column:
     """Struct of the payload's top-level fields, each as raw text."""
-    return F.from_json(F.trim(body), PAYLOAD_BODY, JSON_OPTIONS)
+    return F.from_json(_bare(body), PAYLOAD_BODY, JSON_OPTIONS)
 
 
 def parse_nested_body(body: Column) -> Column:
     """Struct of the payload's fields with ``botanist`` and ``origin_location`` as
     structs; every leaf is raw text, so no value type can fail the parse."""
-    return F.from_json(F.trim(body), PAYLOAD_NESTED, JSON_OPTIONS)
+    return F.from_json(_bare(body), PAYLOAD_NESTED, JSON_OPTIONS)
 
 
 def json_number(text: Column) -> Column:
-    """A number from raw value text, quoted or not; NaN and other text give null."""
+    """A finite decimal number from raw value text, quoted or not; other text gives null."""
     value = text.try_cast("double")
-    return F.when(text == F.lit(NAN_TOKEN), F.lit(None).cast("double")).otherwise(
-        F.nanvl(value, F.lit(None).cast("double")))
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def json_long(text: Column) -> Column:
     """An integer id from raw value text, quoted or not; other text gives null."""
-    return F.coalesce(text.try_cast("long"), json_number(text).try_cast("long"))
+    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("long"), json_number(text).try_cast("long")))
 
 
 def string_list(raw: Column) -> Column:
@@ -127,8 +142,8 @@ def first_scientific_name(names: Column) -> Column:
     return F.when(F.size(names) == 0, F.lit("")).otherwise(F.try_element_at(names, F.lit(1)))
 
 
-# ISO date, optionally followed by 'T' or ' ' and a time with an optional fraction.
-_ISO_NAIVE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2})?)(?:\.[0-9]+)?$"
+# ISO date, optionally followed by 'T' or ' ' and a time; only a time may have a fraction.
+_ISO_NAIVE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2})?)(?:(?<=:[0-9]{2})\.[0-9]+)?$"
 
 
 def naive_timestamp(text: Column) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sapwood.schemas import FOREIGN_KEYS, PRIMARY_KEYS, STORED_TABLES, STRING_LIMITS
 
@@ -25,10 +26,13 @@ def _report(df: DataFrame, table: str, column: str, kind: str) -> DataFrame:
                      F.col("rows").cast("long").alias("rows"))
 
 
-def check_schema(tables: Mapping[str, DataFrame]) -> None:
-    """Raise if a stored table lacks a declared column or holds it with another type."""
+def check_schema(stored: Mapping[str, StructType]) -> None:
+    """Raise if a stored table lacks a declared column, holds it with another type or has more."""
     for name, declared in STORED_TABLES.items():
-        actual = {f.name: f.dataType for f in tables[name].schema.fields}
+        actual = {f.name: f.dataType for f in stored[name].fields}
+        extra = set(actual) - set(declared.fieldNames())
+        if extra:
+            raise ValueError(f"{name} has undeclared columns: {', '.join(sorted(extra))}")
         for field in declared.fields:
             if field.name not in actual:
                 raise ValueError(f"{name} has no column {field.name}")
@@ -37,9 +41,12 @@ def check_schema(tables: Mapping[str, DataFrame]) -> None:
                                  f"declared {field.dataType}")
 
 
-def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per breach value: duplicate or null keys, missing parents, over-long strings."""
-    check_schema(tables)
+def constraint_audit(tables: Mapping[str, DataFrame], stored: Mapping[str, StructType]) -> DataFrame:
+    """One row per breach value: duplicate or null keys, missing parents, over-long strings.
+
+    ``stored`` holds the schemas found in storage; a drifted one raises.
+    """
+    check_schema(stored)
     parts = []
     for table, key in PRIMARY_KEYS.items():
         counts = (tables[table].groupBy(F.col(key).alias("value"))
@@ -75,11 +82,11 @@ def dimensions_ready(tables: Mapping[str, DataFrame]) -> DataFrame:
     return present.agg((F.count_distinct("table_name") == 4).alias("ready"))
 
 
-def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row and column count of each stored table."""
+def table_profile(tables: Mapping[str, DataFrame], stored: Mapping[str, StructType]) -> DataFrame:
+    """Row count of each stored table and the number of columns found in storage."""
     parts = [tables[name].agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows",
-                     F.lit(len(tables[name].columns)).cast("long").alias("columns"))
+                     F.lit(len(stored[name])).cast("long").alias("columns"))
              for name in STORED_TABLES]
     profile = parts[0]
     for part in parts[1:]:

@@ -67,12 +67,12 @@ def _number(path: str) -> str:
             f"ELSE TRY_CAST(j ->> '{path}' AS DOUBLE) END")
 
 
-_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2})?)(?:\.[0-9]+)?$"
+_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?)$"
 
 
 def _time(path: str) -> str:
-    return (f"TRY_CAST(NULLIF(regexp_extract(j ->> '{path}', '{_TIME_PATTERN}', 1), '') "
-            f"AS TIMESTAMP)")
+    return (f"date_trunc('second', TRY_CAST(NULLIF(regexp_extract(j ->> '{path}', '{_TIME_PATTERN}', 1), '') "
+            f"AS TIMESTAMP))")
 
 
 _FLAT_COLUMNS_SQL = f"""

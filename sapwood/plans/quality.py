@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sapwood.operators import quality
 from sapwood.sources.archive import read_archive
-from sapwood.sources.tables import read_store, read_table
+from sapwood.sources.tables import read_store, read_table, stored_schemas
 
 AS_OF = dt.date(2026, 3, 5)
 
@@ -87,7 +87,7 @@ WHERE recording_taken IS NOT NULL
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every breach of the store's keys, references and string lengths."""
-    return quality.constraint_audit(read_store(spark, root).tables())
+    return quality.constraint_audit(read_store(spark, root).tables(), stored_schemas(spark, root))
 
 
 def dimensions_ready(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,7 @@ def dimensions_ready(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row and column count of each stored table."""
-    return quality.table_profile(read_store(spark, root).tables())
+    return quality.table_profile(read_store(spark, root).tables(), stored_schemas(spark, root))
 
 
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -25,8 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Our own partitions also write null as \N, so '' and null stay distinct.
-WRITE_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
+# Our own partitions also write null as \N, so '' and null stay distinct, and a
+# name may hold line breaks.
+WRITE_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N", "multiLine": "true"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,11 +72,16 @@ def _first_leaf_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All archived summary rows, with the three partition columns as text."""
+    """All archived summary rows, with the three partition columns as text.
+
+    An archive that does not exist yet has no rows.
+    """
     path = path.rstrip("/")
     layout = archive_layout(spark, path)
     if layout == "parquet":
         source = f"{path}.parquet" if _exists(spark, f"{path}.parquet") else path
+        if not _child_names(spark, path) and source == path:  # nothing archived yet
+            return spark.createDataFrame([], ARCHIVE)
         return spark.read.schema(ARCHIVE).parquet(source)
     if layout == "parquet-partitioned":
         return spark.read.schema(ARCHIVE).parquet(path).select(*ARCHIVE.fieldNames())

@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*declared.fieldNames())
 
 
+def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
+    """The schema each stored table really has, before the declared one is imposed on reads."""
+    return {name: spark.read.parquet(table_path(spark, root, name)).schema for name in schemas.STORED_TABLES}
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as Parquet; the default refuses to replace existing data."""
     df.write.mode(mode).parquet(path)

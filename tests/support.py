@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("countries", "locations", "plants", "botanists", "readings", "plant_payloads",
-          "daily_summaries")
+          "daily_summaries", "retained_readings")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -44,6 +44,10 @@ CASES = [
     ("quality", "table_profile"),
     ("quality", "duplicate_readings"),
     ("quality", "late_readings"),
+    ("sensors", "sensor_faults"),
+    ("sensors", "watering_gaps"),
+    ("sensors", "arrival_delays"),
+    ("sensors", "plant_anomalies"),
     ("payloads", "payload_validation"),
     ("payloads", "reject_error_payloads"),
     ("payloads", "flatten_payloads"),

@@ -34,31 +34,31 @@ def counts_of(df):
             for r in outliers.outlier_counts(df).collect()}
 
 
-def test_one_hot_temperature_is_removed(spark):
-    df = readings(spark, [(1, 20, 60), (1, 21, 61), (1, 22, 59), (1, 50, 62), (1, 19, 58)])
+def test_one_far_temperature_is_removed(spark):
+    df = readings(spark, [(1, 11, 30), (1, 13, 38), (1, 40, 35), (1, 12, 34), (1, 14, 42)])
     fences = outliers.iqr_fences(df).first()
-    assert (fences.temperature_low, fences.temperature_high) == (17.0, 25.0)
-    assert (fences.moisture_low, fences.moisture_high) == (56.5, 62.5)
+    assert (fences.temperature_low, fences.temperature_high) == (9.0, 17.0)  # quartiles 12 and 14
+    assert (fences.moisture_low, fences.moisture_high) == (24.0, 48.0)  # quartiles 33 and 39
     assert counts_of(df) == {(1, 1, 0)}
     row = summary.daily_summary(df, plants(spark, [(1, "S", "C", None)])).first()
-    assert (row.avg_temperature, row.avg_moisture) == (20.5, 59.5)
+    assert (row.avg_temperature, row.avg_moisture) == (12.5, 36.0)
 
 
-def test_no_outliers_in_a_tight_series(spark):
-    df = readings(spark, [(1, 20, 60), (1, 21, 61), (1, 22, 59)])
+def test_evenly_spaced_values_all_stay(spark):
+    df = readings(spark, [(1, 15 + i, 45 + 2 * i) for i in range(5)])
     fences = outliers.iqr_fences(df).first()
-    assert (fences.temperature_low, fences.temperature_high) == (19.0, 23.0)
-    assert (fences.moisture_low, fences.moisture_high) == (58.0, 62.0)
+    assert (fences.temperature_low, fences.temperature_high) == (13.0, 21.0)
+    assert (fences.moisture_low, fences.moisture_high) == (41.0, 57.0)
     assert counts_of(df) == {(1, 0, 0)}
 
 
-def test_moisture_quartiles_come_from_temperature_survivors(spark):
-    df = readings(spark, [(1, 20, 60), (1, 21, 61), (1, 22, 59), (1, 100, 62), (1, 19, -100)])
+def test_moisture_fences_ignore_rows_that_fail_on_temperature(spark):
+    df = readings(spark, [(1, 11, 40), (1, 12, 42), (1, 13, 44), (1, 14, -60), (1, 90, 99)])
     fences = outliers.iqr_fences(df).first()
-    assert (fences.moisture_low, fences.moisture_high) == (-42.25, 121.75)
+    assert (fences.moisture_low, fences.moisture_high) == (-26.25, 83.75)  # quartiles 15 and 42.5
     assert counts_of(df) == {(1, 1, 1)}
     row = summary.daily_summary(df, plants(spark, [(1, "S", "C", None)])).first()
-    assert (row.avg_temperature, row.avg_moisture) == (21.0, 60.0)
+    assert (row.avg_temperature, row.avg_moisture) == (12.0, 42.0)
 
 
 def test_nulls_fail_their_own_stage(spark):

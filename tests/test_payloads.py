@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sapwood import schemas
+from sapwood.functions import payload
 from sapwood.operators import dimensions as dims
 from sapwood.operators import payloads as pl
 
@@ -20,13 +21,12 @@ RUN = dt.datetime(2026, 3, 4, 22, 0, tzinfo=dt.timezone.utc)
 
 
 def good(plant_id, **extra):
-    body = {"plant_id": plant_id, "name": "Bird of paradise",
-            "scientific_name": ["Heliconia schiedeana"], "soil_moisture": 32.35,
-            "temperature": 16.61, "last_watered": "2026-01-26T14:47:07",
-            "recording_taken": "2026-01-27T10:33:08",
+    body = {"plant_id": plant_id, "name": "Test fern", "scientific_name": ["Filix exempli"],
+            "soil_moisture": 41.5, "temperature": 18.25, "last_watered": "2026-03-04T06:00:00",
+            "recording_taken": "2026-03-04T21:59:30",
             "botanist": {"name": "Ann Example", "email": "ann@example.org", "phone": "555-0100"},
             "origin_location": {"city": "Townville", "country": "Examplia",
-                                "latitude": "-60.9363685", "longitude": "12.5"}}
+                                "latitude": "10.25", "longitude": "12.5"}}
     body.update(extra)
     return json.dumps(body)
 
@@ -46,7 +46,11 @@ def payloads(spark, bodies, run=RUN):
     ("[ ]", "empty"), ("[\n\t]", "empty"), ("{ }", "empty"), ("[[]]", "malformed"),
     ("[{}]", "malformed"), ("[", "malformed"),
     ('{"plant_id": 3, "soil_moisture": NaN}', "ok"),
-    (' {"plant_id": 3} ', "ok"),
+    (' {"plant_id": 3} ', "ok"), ('\n\t{"plant_id": 3}\r\n', "ok"), ("\n", "empty"), ("\n[]\n", "empty"),
+    ('{"plant_id": 3} trailing', "malformed"), ('{"plant_id": 3}{"error": "x"}', "malformed"),
+    ('{"plant_id": 3}, {"plant_id": 4}', "malformed"), ("{'plant_id': 3}", "malformed"),
+    ('{"temperature": Infinity}', "malformed"), ('{"temperature": -INF}', "malformed"),
+    ('{"name": "Infinity, or INF"}', "ok"),
 ])
 def test_payload_status(spark, body, status):
     row = pl.payload_validation(payloads(spark, [(1, body)])).first()
@@ -63,12 +67,12 @@ def test_exact_repeats_count_once(spark):
 
 def test_flatten_renames_and_types(spark):
     row = pl.flatten_payloads(payloads(spark, [(8, good(8))])).first()
-    assert row.plant_id == 8 and row.common_name == "Bird of paradise"
-    assert row.scientific_name == ["Heliconia schiedeana"]
-    assert (row.moisture, row.temperature) == (32.35, 16.61)
+    assert row.plant_id == 8 and row.common_name == "Test fern"
+    assert row.scientific_name == ["Filix exempli"]
+    assert (row.moisture, row.temperature) == (41.5, 18.25)
     assert (row.botanist_name, row.city, row.country) == ("Ann Example", "Townville", "Examplia")
-    assert (row.lat, row.long) == (-60.9363685, 12.5)
-    assert row.recording_taken == "2026-01-27T10:33:08"
+    assert (row.lat, row.long) == (10.25, 12.5)
+    assert row.recording_taken == "2026-03-04T21:59:30"
 
 
 def test_flatten_without_nested_objects(spark):
@@ -179,4 +183,23 @@ def test_batch_dimensions(spark):
     assert countries == {"Examplia", None}
     assert dims.dim_location(flat).filter(F.col("city") == "Town").first().lat == 1.0
     names = {r.plant_id: r.scientific_name for r in dims.dim_plant(flat).collect()}
-    assert names[5] == "" and names[1] == "Heliconia schiedeana"
+    assert names[5] == "" and names[1] == "Filix exempli"
+
+
+@pytest.mark.parametrize("text,number", [
+    ("12.5", 12.5), ("-3", -3.0), ("1e2", 100.0), ("Infinity", None), ("12.5d", None), ("0x1p3", None),
+    ("NaN", None), ("1e999", None), ("warm", None), ("", None),
+])
+def test_only_finite_decimal_text_is_a_number(spark, text, number):
+    row = spark.createDataFrame([(text,)], "t string").select(payload.json_number(F.col("t"))).first()
+    assert row[0] == number
+
+
+@pytest.mark.parametrize("text,time", [
+    ("2026-03-02", dt.datetime(2026, 3, 2)), ("2026-03-02.5", None),
+    ("2026-03-02T01:02:03.999", dt.datetime(2026, 3, 2, 1, 2, 3)), ("2026-03-02 01:02:03", dt.datetime(2026, 3, 2, 1, 2, 3)),
+    ("2026-03-02T01:02:03.", None), ("2026-03-02T01:02", None), ("unknown", None),
+])
+def test_only_a_time_may_have_a_fraction(spark, text, time):
+    row = spark.createDataFrame([(text,)], "t string").select(payload.naive_timestamp(F.col("t"))).first()
+    assert row[0] == time
