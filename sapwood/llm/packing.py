@@ -15,6 +15,8 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +28,44 @@ from sapwood.llm.words import Texts, split_words
 
 SEQUENCE_TOKENS = 4096
 GROUP_TOKENS = 1 << 20  # expected tokens dealt to one group
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 18
+_BATCH_WORDS = 4096
+
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_CLOSING = np.zeros(256, dtype=bool)
+_CLOSING[list(b"!\"#$%&()*+,-./:;=?@[]")] = True
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _ITEM = f"struct<{', '.join(f.replace(' ', ':', 1) for f in _PIECES.split(', '))}>"
 
 
+def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words cut before closing punctuation: ``(starts, ends, first unit of each text)``.
+
+    Only ASCII marks that end a word right after an ASCII letter are cut off; a tokenizer that
+    keeps letters and marks apart gives the parts the tokens that they have in the word.
+    """
+    marks = _CLOSING[texts.data]
+    opens = np.flatnonzero(marks[1:] & _LETTER[texts.data[:-1]]) + 1
+    word = np.searchsorted(texts.starts, opens, side="right") - 1
+    others = np.concatenate([[0], np.cumsum(~marks)])
+    opens = opens[(opens > texts.starts[word]) & (others[texts.ends[word]] == others[opens])] if len(word) else opens
+    starts, ends = (np.sort(np.concatenate([x, opens]), kind="stable") for x in (texts.starts, texts.ends))
+    return starts, ends, np.searchsorted(starts, texts.bounds)
+
+
 class _WordTokens:
-    """Token ids of words, each distinct word tokenized once.
+    """Token ids of words and marks, each distinct one tokenized once.
 
-    Valid for tokenizers that never merge across white space.  The cache starts anew when full.
+    Valid for tokenizers that ignore the case of A-Z and never merge across white space or from
+    letters to marks.  The cache starts anew when full.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
         self._clear()
 
@@ -49,25 +74,36 @@ class _WordTokens:
         self._ids = np.zeros(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
 
+    def _learn(self, keys: list[int], words: list[str]) -> None:
+        ids, lengths = [self._ids], []
+        for i in range(0, len(words), _BATCH_WORDS):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[i: i + _BATCH_WORDS], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self._known.update(zip(keys, range(len(self._known), len(self._known) + len(keys))))
+        self._ids = np.concatenate(ids)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts' words in order, and the number of ids of each word."""
+        """All ids of the texts in order, and where each text's begin."""
         if len(self._known) > _CACHED_WORDS:
             self._clear()
-        distinct, at, back = np.unique(texts.word_hashes(), return_index=True, return_inverse=True)
+        starts, ends, first = _units(texts)
+        hashes = texts.byte_hasher().spans(starts, ends)
+        special = np.flatnonzero((texts.data[:-1] == 60) & (texts.data[1:] == 124))  # <| may open a special token
+        exact = np.unique(np.searchsorted(starts, special, side="right") - 1)
+        hashes[exact] = replace(texts, lower=False).byte_hasher().spans(starts[exact], ends[exact]) if len(exact) else 0
+        distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
         keys, known = distinct.tolist(), self._known
         new = [i for i, key in enumerate(keys) if key not in known]
         if new:
-            words = [texts.word(at[i]).decode("utf-8", "replace") for i in new]
-            found = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-            known.update(zip((keys[i] for i in new), range(len(known), len(known) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self._ids = np.concatenate([self._ids, np.array([i for x in found for i in x], np.uint32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
-        entry = np.fromiter((known[key] for key in keys), np.int64, len(keys))[back]
+            data = texts.data.tobytes()
+            self._learn([keys[i] for i in new], [data[starts[j]: ends[j]].decode("utf-8", "replace") for j in at[new]])
+        entry = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[back]
         lengths = self._ends[entry + 1] - self._ends[entry]
-        before = np.cumsum(lengths) - lengths
-        return (self._ids[np.repeat(self._ends[entry] - before, lengths) + np.arange(lengths.sum())],
-                lengths)
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self._ids[np.repeat(self._ends[entry] - total[:-1], lengths) + np.arange(total[-1])]
+        return ids, total[first]
 
 
 _tokenizers: dict[str, _WordTokens] = {}
@@ -85,9 +121,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
         words = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, _WordTokens(tokenizer))
         for batch in batches:
             doc_ids = batch.column(0)
-            for texts in split_words(batch.column(1)):
-                ids, lengths = words.ids(texts)
-                ends = np.concatenate([[0], np.cumsum(lengths)])[texts.first]
+            for texts in split_words(batch.column(1), lower=True):
+                ids, ends = words.ids(texts)
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i in range(len(texts)):
                     own = np.append(ids[ends[i]: ends[i + 1]], np.uint32(end_id)).astype("<u4")

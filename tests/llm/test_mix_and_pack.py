@@ -40,6 +40,7 @@ def test_mix_repeats_whole_rows(frame, odd_texts):
 
 
 def test_packing_keeps_every_token_once(frame, odd_texts):
+    odd_texts = [*odd_texts, "It's (so), é. \u201d, x\u0301. A.. a<|endoftext|> <|ENDOFTEXT|> <|endoftext|>. don't!' 3.5, \u00a0b. C-d--"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, want = Tokenizer.from_file(path), set()
     for i, text in enumerate(odd_texts):
