@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     watching its folder for that file name only.
     """
     path = table_path(spark, root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -7,23 +7,22 @@ does two cheap steps and reuses the batch operator for the heavy one:
 
 1. stage the batch's readings under ``staging/rows/day=<d>/batch_id=<n>``
    (replacing only that partition, so a replayed batch adds nothing);
-2. update a one-row progress record: the high-water event time seen so far
-   and the open days (staged, not yet closed).  The watermark is the
-   high-water mark minus ``delay``; an open day closes once the watermark
-   passes its end.  Each closed day is summarised from its own staging
-   folder with ``summary.daily_summary`` (distributed, skew-safe) and written
-   to ``output/day=<d>``.
-
-A batch reads only the record of the batch before it and the folders of the
-days it closes, so its cost does not grow with the age of the stream.  Days
-close in watermark order and are never rebuilt: readings that arrive for a
-day whose end the watermark had already passed are staged but not
-summarised, as a streaming aggregation drops rows behind its watermark.  A
-replayed batch starts from the same record, closes the same days and
-overwrites the same output partitions.
-
-A batch's high-water mark is a high percentile of its event times rather than
-the maximum, so a few sensors with clocks years ahead cannot close days early.
+2. update each plant's newest event time and a one-row progress record: the
+   high-water event time and the open days (staged, not yet closed).  The
+   watermark is the high-water mark minus ``delay``; an open day closes once
+   the watermark passes its end.  Each closed day is summarised from its own
+   staging folder with ``summary.daily_summary`` (distributed, skew-safe) and
+   written to ``output/day=<d>``.
+
+The high-water mark is the median over all plants of the newest time each has
+reported, whatever the size of a batch.  Sensors with clocks years ahead move it
+only if they are half of all sensors.
+
+No reading is lost: one that arrives for a closed day has the day summarised
+again from everything staged for it, and the new summary replaces the old.  A
+batch reads the records of the batch before it and the folders of the days it
+closes, so its cost does not grow with the age of the stream.  A replayed
+batch starts from the same records and overwrites the same partitions.
 """
 
 from __future__ import annotations
@@ -36,9 +35,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from sapwood import schemas
 from sapwood.operators.summary import daily_summary
-from sapwood.streaming.sinks import BATCH_ID, path_exists, run_available, write_batch_partition
+from sapwood.streaming.sinks import BATCH_ID, batch_ids, path_exists, run_available, write_batch_partition
 
-HIGH_WATER_QUANTILE = 0.999
+CLOCK_QUANTILE = 0.5
 
 PROGRESS_SCHEMA = "high_water timestamp_ntz, open_days array<date>"
 
@@ -74,12 +73,9 @@ def advance(previous_high: dt.datetime | None, open_days: list[dt.date],
             delay: dt.timedelta) -> tuple[dt.datetime | None, list[dt.date], list[dt.date]]:
     """Move the watermark over one batch: (high-water mark, days still open, days closed now).
 
-    A batch day whose end the previous watermark had already passed is late and
-    opens nothing.
+    A batch day whose end the watermark had already passed is closed again at once.
     """
-    before = previous_high - delay if previous_high is not None else None
-    fresh = {d for d in batch_days if before is None or _day_end(d) > before}
-    candidates = sorted(set(open_days) | fresh)
+    candidates = sorted(set(open_days) | set(batch_days))
     highs = [h for h in (previous_high, batch_high) if h is not None]
     high = max(highs) if highs else None
     now = high - delay if high is not None else None
@@ -94,12 +90,20 @@ def _stage(batch: DataFrame, staging: str, batch_id: int) -> tuple[dt.datetime |
           .withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("day", BATCH_ID).parquet(f"{staging}/rows"))
-    # One row: a quantile sketch and the set of distinct days (bounded by the
-    # calendar span of the batch, not by its rows).
-    stats = timed.agg(
-        F.percentile_approx("recording_taken", HIGH_WATER_QUANTILE).alias("high_water"),
-        F.collect_set(F.to_date("recording_taken")).alias("days")).first()
-    return stats["high_water"], list(stats["days"] or [])
+    newest = timed.groupBy("plant_id").agg(F.max("recording_taken").alias("newest"))
+    clocks = f"{staging}/clocks"
+    earlier = [i for i in batch_ids(batch.sparkSession, clocks) if i < batch_id]
+    if earlier:
+        held = batch.sparkSession.read.parquet(f"{clocks}/{BATCH_ID}={earlier[-1]}")
+        newest = newest.unionByName(held).groupBy("plant_id").agg(F.max("newest").alias("newest"))
+    write_batch_partition(newest, clocks, batch_id)
+    if not path_exists(batch.sparkSession, f"{clocks}/{BATCH_ID}={batch_id}"):
+        return None, []  # no timed reading so far
+    high = (batch.sparkSession.read.parquet(f"{clocks}/{BATCH_ID}={batch_id}")
+            .agg(F.percentile_approx("newest", CLOCK_QUANTILE)).first()[0])
+    # Distinct days are bounded by the calendar span of the batch, not by its rows.
+    days = timed.agg(F.collect_set(F.to_date("recording_taken"))).first()[0]
+    return high, list(days or [])
 
 
 def summarise_days(spark: SparkSession, plants: DataFrame, staging: str, output: str,

@@ -84,7 +84,7 @@ def test_keyed_state_snapshots_replace_changed_keys_and_survive_a_replay(spark):
     assert [(r.k, r.v) for r in got] == [(1, "a2"), (2, "b2"), (3, "c"), (None, "n2")]
 
 
-def test_watermark_closes_days_in_order_and_ignores_late_days():
+def test_watermark_closes_days_in_order_and_late_days_again():
     hour = dt.timedelta(hours=1)
     d1, d2, d3 = dt.date(2026, 2, 1), dt.date(2026, 2, 2), dt.date(2026, 2, 3)
     # First batch: readings of d1 and d2 up to 00:30 on d2; nothing has closed.
@@ -95,10 +95,10 @@ def test_watermark_closes_days_in_order_and_ignores_late_days():
     high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 2, 1, 30),
                                                [d2], hour)
     assert (high, still_open, closed) == (dt.datetime(2026, 2, 2, 1, 30), [d2], [d1])
-    # A batch of late d1 rows with an older high-water mark closes nothing and reopens nothing.
+    # A batch of late d1 rows has that day summarised again; the mark stays.
     high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 1, 9),
                                                [d1], hour)
-    assert (high, still_open, closed) == (dt.datetime(2026, 2, 2, 1, 30), [d2], [])
+    assert (high, still_open, closed) == (dt.datetime(2026, 2, 2, 1, 30), [d2], [d1])
     # A batch that jumps two days ahead closes d2 and the new d3 at once.
     high, still_open, closed = summary.advance(high, still_open, dt.datetime(2026, 2, 4, 2),
                                                [d3], hour)
@@ -107,6 +107,25 @@ def test_watermark_closes_days_in_order_and_ignores_late_days():
     assert summary.advance(high, still_open, None, [], hour) == (high, [], [])
 
 
+def test_wrong_clocks_and_late_readings_lose_no_day(spark):
+    """Small daily batches, one clock years ahead, and a first-day reading that lands last."""
+    run, start = new_run_dir(spark, "test-clocks"), dt.datetime(2026, 3, 1, 9)
+    plants = spark.createDataFrame([(p, "S", "C", None) for p in range(50)], schemas.PLANTS)
+    rows = [[(100 * d + p, p, start + dt.timedelta(days=d), 40.0, 20.0 + p % 3, None, 1) for p in range(50)]
+            for d in range(4)]
+    rows[0][7] = (7, 7, dt.datetime(2030, 1, 1), 40.0, 20.0, None, 1)
+    rows[3].append((999, 7, start, 41.0, 21.0, None, 1))
+    for d, batch in enumerate(rows):
+        spark.createDataFrame(batch, schemas.READINGS).write.parquet(f"{run}/landing/{d}")
+        stream = spark.readStream.schema(schemas.READINGS).parquet(f"{run}/landing/*")
+        summary.start_daily_summary(stream, plants, f"{run}/staging", f"{run}/output", f"{run}/checkpoint")
+    streamed = summary.summaries(spark, f"{run}/output")
+    closed = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    every = spark.createDataFrame([r for batch in rows for r in batch], schemas.READINGS)
+    batch = batch_summary.daily_summary(every, plants).filter(F.col("day").isin(closed))
+    assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
+
+
 def test_daily_summary_stream_resumes_from_its_progress(spark, tiny):
     run = new_run_dir(spark, "test-summary-restart")
     readings = read_table(spark, tiny, "readings")
