@@ -8,8 +8,9 @@ archived days or on or after ``as_of`` are neither summarised nor purged, so a
 reading that lands while the job runs is kept for the next night.
 
 The purged fact table is written to a new location chosen by the caller (the
-job never deletes existing data); the report says where and how many
-readings it dropped.  A rerun with the same ``as_of`` finds no open day and
+job never deletes existing data), in the store's layout by ingest batch, so that
+it can take the old table's place; the report says where and how many readings
+it dropped.  A rerun with the same ``as_of`` finds no open day and
 writes and purges nothing.
 """
 
@@ -68,18 +69,20 @@ def with_partitions(summary: DataFrame) -> DataFrame:
     )
 
 
-def purge_days(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings not on any of ``days``; readings without a time are kept."""
-    return (readings.withColumn("_day", F.to_date("recording_taken"))
-            .join(days.withColumnRenamed("day", "_day"), "_day", "left_anti")
-            .drop("_day"))
+def purge(readings: DataFrame, summarised: DataFrame) -> DataFrame:
+    """The readings whose day and ingest batch are not among ``summarised``.
+
+    Readings without a time are kept, and so are those of a batch that landed after the summary.
+    """
+    return (readings.withColumn("day", F.to_date("recording_taken"))
+            .join(summarised, ["day", store.BATCH], "left_anti").drop("day"))
 
 
 def archive(spark: SparkSession, root: str, as_of: dt.date, readings_out: str, *,
             fmt: str = "csv") -> ArchiveReport:
     """Run the archive for the store at ``root``; write the purged fact table to ``readings_out``."""
     shared_dir(spark)
-    readings = store.read_readings(spark, root)
+    readings = store.read_batches(spark, root, "readings", schemas.READINGS)
     plants = read_table(spark, root, "plants")
     archive_root = store.table_dir(root, "daily_summaries")
     days = open_days(readings, read_archive(spark, archive_root), as_of)
@@ -90,7 +93,9 @@ def archive(spark: SparkSession, root: str, as_of: dt.date, readings_out: str, *
 
     todo = readings.join(F.broadcast(days), F.to_date(readings["recording_taken"]) == days["day"],
                          "left_semi")
-    written = with_partitions(daily_summary(todo, plants))
+    summarised = (todo.groupBy(F.to_date("recording_taken").alias("day"), store.BATCH)
+                  .agg(F.count(F.lit(1)).alias("readings")).checkpoint())
+    written = with_partitions(daily_summary(todo.drop(store.BATCH), plants))
     write_archive(written, archive_root, fmt)
     report.locations = [partition_location(archive_root, d[0:4], d[5:7], d[8:10]) for d in report.days]
     report.rows_written = read_archive(spark, archive_root).join(
@@ -99,9 +104,10 @@ def archive(spark: SparkSession, root: str, as_of: dt.date, readings_out: str, *
                     F.date_format("day", "dd").alias("partition_2")),
         ["partition_0", "partition_1", "partition_2"], "left_semi").count()
 
-    kept = purge_days(readings, days)
-    kept.write.mode("errorifexists").parquet(readings_out)
-    report.readings_deleted = readings.count() - spark.read.parquet(readings_out).count()
+    # Read anew: batches that have landed since the job began are kept.
+    kept = purge(store.read_batches(spark, root, "readings", schemas.READINGS), summarised)
+    kept.write.mode("errorifexists").partitionBy(store.BATCH).parquet(readings_out)
+    report.readings_deleted = summarised.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
     report.readings_path = readings_out
     return report
 
@@ -128,7 +134,7 @@ def archive_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataF
 def purge_archived(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Archive a working copy of the store under ``root``; return the readings it keeps."""
     _, report = _run(spark, root, as_of)
-    return spark.read.schema(schemas.READINGS).parquet(report.readings_path)
+    return spark.read.schema(schemas.READINGS).parquet(report.readings_path).select(*schemas.READINGS.fieldNames())
 
 
 _DAYS_SQL = """

@@ -3,15 +3,15 @@
 One run of the job, for one batch of landed payloads:
 
 1. quarantine the rejected payloads with their reason;
-2. keep the hits of each poll run up to its scan cutoff, skipping runs an
-   earlier batch already loaded, flatten them and materialise the flat batch
-   once (several outputs depend on it);
+2. keep the hits of each poll run up to its scan cutoff, skipping payload rows
+   an earlier batch already handled, flatten them and materialise the flat
+   batch once (several outputs depend on it);
 3. insert new countries, locations, plants and botanists, in that order,
    each step seeing the earlier inserts;
 4. resolve botanist ids, parse times, give new fact ids above the stored
    maximum and write the batch's readings, replacing that batch's partition
    only, so a replayed batch adds nothing;
-5. record the batch's runs and report the rows added per table.
+5. record the payload rows handled and report the rows added per table.
 
 The flat batch and the staged new members live under a fresh run folder on
 the shared folder, so a lost executor only recomputes tasks, never changes ids.
@@ -22,9 +22,9 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sapwood import schemas
 from sapwood.operators import dimensions as dims
@@ -37,10 +37,7 @@ from sapwood.sources.tables import read_store
 
 READING_COLUMNS = [f.name for f in schemas.READINGS.fields]
 
-RUNS_SCHEMA = StructType([schemas.PAYLOADS["run_at"]])
-
-QUARANTINE_SCHEMA = StructType([*schemas.PAYLOADS.fields, StructField("status", StringType()),
-                                StructField("reason", StringType())])
+LOADED_SCHEMA = StructType([schemas.PAYLOADS["run_at"], StructField("payload", LongType())])
 
 
 @dataclass
@@ -69,6 +66,16 @@ def batch_id_for(payloads: DataFrame) -> str:
     return hashlib.sha1(f"{digest['h']}:{digest['n']}".encode()).hexdigest()[:16]
 
 
+def within_runs(payloads: DataFrame) -> Column:
+    """Whether ``run_at`` lies between the first and last run of ``payloads``, or is null.
+
+    The bounds are constants, so a scan of stored rows can skip the files of other runs.
+    """
+    run_at, kind = F.col("run_at"), payloads.schema["run_at"].dataType
+    first, last = payloads.agg(F.min(run_at).cast("string"), F.max(run_at).cast("string")).first()
+    return run_at.isNull() | run_at.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+
+
 def sync_new_members(flat: DataFrame, root: str, run_dir: str) -> dict[str, DataFrame]:
     """Stage and insert the batch's new dimension members; return the staged rows per table."""
     spark = flat.sparkSession
@@ -100,12 +107,16 @@ def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str |
     run_dir = new_run_dir(spark, f"ingest-{batch}")
     report = IngestReport(batch=batch)
 
-    rejected = pl.rejected_payloads(payloads)
-    store.write_batch(rejected, root, "quarantine", batch)
+    loaded = (store.read_batches(spark, root, "ingested_payloads", LOADED_SCHEMA)
+              .filter((F.col(store.BATCH) != batch) & within_runs(payloads)).select("run_at", "payload"))
+
+    def not_loaded(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("payload", F.xxhash64("run_at", "requested_id", "fetched_at", "body"))
+        return named.join(loaded, ["run_at", "payload"], "left_anti")
 
-    loaded = (store.read_batches(spark, root, "ingested_runs", RUNS_SCHEMA)
-              .filter(F.col(store.BATCH) != batch).select("run_at"))
-    hits = pl.scanned_hits(payloads, start_id, misses).join(loaded, "run_at", "left_anti")
+    rejected = _stage(not_loaded(pl.rejected_payloads(payloads)), f"{run_dir}/rejected")
+    store.write_batch(rejected.drop("payload"), root, "quarantine", batch)
+    hits = _stage(not_loaded(pl.scanned_hits(payloads, start_id, misses)), f"{run_dir}/hits")
     flat = _stage(pl.flatten_payloads(hits), f"{run_dir}/flat")
 
     added = sync_new_members(flat, root, run_dir)
@@ -114,12 +125,12 @@ def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str |
               .filter(F.col(store.BATCH) != batch))
     readings = _stage(new_readings(flat, s.botanists, others), f"{run_dir}/readings")
     store.write_batch(readings, root, "readings", batch)
-    store.write_batch(flat.select("run_at").distinct(), root, "ingested_runs", batch)
+    done = hits.select("run_at", "payload").union(rejected.select("run_at", "payload"))
+    store.write_batch(done, root, "ingested_payloads", batch)
 
     report.rows_added = {name: added[name].count() for name in store.DIMENSIONS}
     report.rows_added["readings"] = readings.count()
-    report.quarantined = (store.read_batches(spark, root, "quarantine", QUARANTINE_SCHEMA)
-                          .filter(F.col(store.BATCH) == batch).count())
+    report.quarantined = rejected.count()
     report.readings_path = f"{run_dir}/readings"
     return report
 

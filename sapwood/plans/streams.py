@@ -82,7 +82,6 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     payloads = read_stream(spark, root, "plant_payloads", schemas.PAYLOADS)
     stream_ingest_mod.start_stream_ingest(payloads, work, f"{run}/landed", f"{run}/checkpoint")
-    stream_ingest_mod.flush(spark, work, f"{run}/landed")
     batches = store.read_batches(spark, work, "readings", schemas.READINGS)
     return batches.filter(F.col(store.BATCH) != "initial").select(*schemas.READINGS.fieldNames())
 

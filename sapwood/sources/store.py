@@ -5,7 +5,7 @@ Layout under ``root``:
 * ``countries``, ``locations``, ``plants``, ``botanists``: Parquet, insert-only;
 * ``readings/ingest_batch=<id>``: the fact table, one partition per ingest
   batch, so a replayed batch overwrites exactly its own rows;
-* ``ingested_runs/ingest_batch=<id>``: the poll runs each batch loaded;
+* ``ingested_payloads/ingest_batch=<id>``: run and hash of each payload row a batch handled;
 * ``quarantine/ingest_batch=<id>``: rejected payloads with their reason;
 * ``daily_summaries``: the archive (see ``sources.archive``).
 

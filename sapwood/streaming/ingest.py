@@ -1,106 +1,55 @@
 """The ingest as a stream over payload files as they land.
 
 Each micro-batch of landed payload rows is staged under
-``staging/rows/batch_id=<n>`` (so a replay replaces, never repeats, it).  A
-poll run is complete once a row of a later run has landed; complete runs that
-no earlier batch loaded are handed to ``plans.ingest.ingest`` as one batch
-named after the micro-batch, which quarantines rejects, inserts new dimension
-members before readings and writes the readings into that batch's own
-partition.  Runs landed twice are skipped because the store records every
-loaded run.  ``flush`` loads the runs still open when a stream stops (the
-newest run has no later run to close it).
+``rows/run_day=<day>/batch_id=<n>`` (so a replay replaces, never repeats, it).
+All rows landed so far for the runs in the micro-batch then go through
+``plans.ingest.ingest``, which skips payload rows that an earlier batch handled.
 
-A one-row progress record per micro-batch keeps the newest run time seen and
-the staged batches that still hold rows of unloaded runs, so a micro-batch
-reads only those batches and its own, not everything that ever landed.
+A run may therefore land in any number of pieces, before or after later runs.
+More rows can only carry a run's scan further, never cut it shorter, so what an
+earlier piece has loaded stays right, and the last piece completes the run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sapwood import schemas
-from sapwood.plans.ingest import RUNS_SCHEMA, ingest
-from sapwood.sources import store
-from sapwood.streaming.sinks import BATCH_ID, batch_ids, path_exists, run_available, write_batch_partition
-
-PROGRESS_SCHEMA = "newest_run timestamp, open_batches array<long>"
-
+from sapwood.plans.ingest import ingest, within_runs
+from sapwood.streaming.sinks import BATCH_ID, run_available
 
-def _progress(spark: SparkSession, staging: str, batch_id: int) -> tuple[dt.datetime | None, list[int]]:
-    """Newest run time and open batches as left by the last micro-batch before ``batch_id``."""
-    root = f"{staging}/progress"
-    if batch_id > 0 and path_exists(spark, f"{root}/{BATCH_ID}={batch_id - 1}"):
-        earlier = [batch_id - 1]
-    else:
-        earlier = [i for i in batch_ids(spark, root) if i < batch_id]
-    if not earlier:
-        return None, []
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/{BATCH_ID}={earlier[-1]}").first()
-    return row["newest_run"], list(row["open_batches"] or [])
-
-
-def _landed(spark: SparkSession, staging: str, batches: list[int]) -> DataFrame:
-    """Staged payload rows of the given micro-batches, with their batch id."""
-    rows = f"{staging}/rows"
-    # With a base path, partition discovery adds the batch id column.
-    return (spark.read.schema(schemas.PAYLOADS).option("basePath", rows)
-            .parquet(*[f"{rows}/{BATCH_ID}={b}" for b in sorted(set(batches))]))
+RUN_DAY = "run_day"
 
 
-def _unloaded_runs(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
-    loaded = store.read_batches(spark, root, "ingested_runs", RUNS_SCHEMA).select("run_at")
-    return landed.select("run_at").distinct().join(loaded, "run_at", "left_anti")
+def _stage_rows(batch: DataFrame, rows: str, batch_id: int) -> list[str]:
+    """Write a micro-batch's payload rows by day of their run; return these days' folders."""
+    day = F.coalesce(F.date_format("run_at", "yyyy-MM-dd"), F.lit("none")).alias(RUN_DAY)
+    (batch.select(*schemas.PAYLOADS.fieldNames(), day, F.lit(batch_id).cast("long").alias(BATCH_ID))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RUN_DAY, BATCH_ID).parquet(rows))
+    return [f"{rows}/{RUN_DAY}={r[0]}" for r in batch.select(day).distinct().collect()]
 
 
-def load_complete_runs(spark: SparkSession, root: str, staging: str, batch_id: int, batch: str,
-                       include_open: bool = False) -> None:
-    """Ingest every complete unloaded run (or every unloaded run, with ``include_open``).
-
-    Reads the staged batches left open by the previous record plus ``batch_id``
-    and writes the record of ``batch_id``.
-    """
-    newest_before, open_batches = _progress(spark, staging, batch_id)
-    window = open_batches + ([batch_id] if path_exists(
-        spark, f"{staging}/rows/{BATCH_ID}={batch_id}") else [])
-    newest = newest_before
-    still_open: list[int] = []
-    if window:
-        landed = _landed(spark, staging, window)
-        batch_newest = landed.agg(F.max("run_at")).first()[0]
-        newest = max([t for t in (newest_before, batch_newest) if t is not None], default=None)
-        runs = _unloaded_runs(spark, root, landed)
-        complete = runs if include_open else runs.filter(F.col("run_at") < F.lit(newest))
-        todo = landed.join(complete, "run_at", "left_semi").drop(BATCH_ID)
-        pending = runs.join(complete, "run_at", "left_anti")
-        still_open = sorted(r[0] for r in landed.join(pending, "run_at", "left_semi")
-                            .select(BATCH_ID).distinct().collect())
-        if not todo.isEmpty():
-            ingest(spark, root, todo, batch=batch)
-    record = spark.createDataFrame([(newest, still_open)], PROGRESS_SCHEMA)
-    write_batch_partition(record, f"{staging}/progress", batch_id)
+def _landed_runs(batch: DataFrame, rows: str, folders: list[str]) -> DataFrame:
+    """Every row landed so far of the runs in a staged micro-batch."""
+    landed = (batch.sparkSession.read.schema(schemas.PAYLOADS).option("basePath", rows).parquet(*folders)
+              .select(*schemas.PAYLOADS.fieldNames()).filter(within_runs(batch)))
+    runs = batch.select(F.col("run_at").alias("_run")).distinct()
+    return landed.join(runs, landed["run_at"].eqNullSafe(runs["_run"]), "left_semi")
 
 
 def start_stream_ingest(payloads: DataFrame, root: str, staging: str, checkpoint: str, *,
                         trigger_now: bool = True, every: str = "1 minute"):
     """Run the streaming ingest of landed payloads into the store at ``root``."""
+    rows = f"{staging}/rows"
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.select(*schemas.PAYLOADS.fieldNames()), f"{staging}/rows", batch_id)
-        load_complete_runs(batch.sparkSession, root, staging, batch_id, f"stream-{batch_id}")
+        folders = _stage_rows(batch, rows, batch_id)
+        if folders:
+            ingest(batch.sparkSession, root, _landed_runs(batch, rows, folders), batch=f"stream-{batch_id}")
 
     writer = payloads.writeStream.foreachBatch(process)
     if not trigger_now:
         writer = writer.trigger(processingTime=every)
     return run_available(writer, checkpoint, trigger_now)
-
-
-def flush(spark: SparkSession, root: str, staging: str) -> None:
-    """Load the runs still open, e.g. when the stream is stopped for good."""
-    recorded = batch_ids(spark, f"{staging}/progress")
-    if not recorded:
-        return
-    last = recorded[-1] + 1
-    load_complete_runs(spark, root, staging, last, f"stream-flush-{last}", include_open=True)

@@ -99,6 +99,22 @@ def test_archive_writes_open_days_then_purges_exactly_them(spark, work_store):
     assert again.days == [] and again.readings_deleted == 0
 
 
+def test_readings_that_land_during_the_archive_job_are_kept(spark, work_store, monkeypatch):
+    old = store.read_readings(spark, work_store).filter("recording_taken < '2026-03-05'").head(3)
+    late = spark.createDataFrame(old, schemas.READINGS)
+    write = archive_plan.write_archive
+
+    def write_while_readings_land(*args, **kwargs):
+        write(*args, **kwargs)
+        store.write_batch(late, work_store, "readings", "late")
+
+    monkeypatch.setattr(archive_plan, "write_archive", write_while_readings_land)
+    out = new_run_dir(spark, "test-purged")
+    archive_plan.archive(spark, work_store, dt.date(2026, 3, 5), out)
+    kept = spark.read.parquet(out)
+    assert kept.filter(F.col(store.BATCH) == "late").count() == late.count() == 3
+
+
 def test_failed_archive_write_purges_nothing(spark, work_store, monkeypatch):
     def broken(*args, **kwargs):
         raise OSError("archive storage unavailable")

@@ -164,15 +164,37 @@ def test_stream_ingest_skips_replays_and_runs_landed_twice(spark, tiny):
     payloads.filter(F.col("run_at") < half).write.parquet(f"{run}/landing/c")
     stream = spark.readStream.schema(schemas.PAYLOADS).parquet(source)
     stream_ingest.start_stream_ingest(stream, root, f"{run}/landed", f"{run}/checkpoint")
-    stream_ingest.flush(spark, root, f"{run}/landed")
-    stream_ingest.flush(spark, root, f"{run}/landed")
-    streamed = (store.read_batches(spark, root, "readings", schemas.READINGS)
-                .filter(F.col(store.BATCH) != "initial").drop(store.BATCH, "id"))
+    assert_streamed_like_one_batch(spark, tiny, root, payloads)
+
 
+def test_stream_ingest_completes_a_run_that_lands_in_pieces_around_a_later_one(spark, tiny):
+    root = new_run_dir(spark, "test-stream-store")
+    store.create_store(spark, tiny, root, with_archive=False)
+    run = new_run_dir(spark, "test-stream-ingest")
+    payloads = read_payloads(spark, tiny)
+    first = payloads.agg(F.min("run_at")).scalar()
+    pieces = [(F.col("run_at") == first) & (F.col("requested_id") % 3 == 0), F.col("run_at") != first,
+              (F.col("run_at") == first) & (F.col("requested_id") % 3 != 0)]
+    for i, piece in enumerate(pieces):
+        payloads.filter(piece).write.parquet(f"{run}/landing/{i}")
+        stream = spark.readStream.schema(schemas.PAYLOADS).parquet(f"{run}/landing/*")
+        stream_ingest.start_stream_ingest(stream, root, f"{run}/landed", f"{run}/checkpoint")
+    assert_streamed_like_one_batch(spark, tiny, root, payloads)
+
+
+def assert_streamed_like_one_batch(spark, tiny, root, payloads):
+    """The streamed store gained the readings and quarantined rows of one ingest of all payloads."""
     batch_root = new_run_dir(spark, "test-batch-store")
     store.create_store(spark, tiny, batch_root, with_archive=False)
     report = ingest(spark, batch_root, payloads)
-    batch = spark.read.schema(schemas.READINGS).parquet(report.readings_path).drop("id")
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    botanists = {at: read_table(spark, at, "botanists").select("botanist_id", "botanist_name")
+                 for at in (root, batch_root)}
+    streamed = (store.read_batches(spark, root, "readings", schemas.READINGS)
+                .filter(F.col(store.BATCH) != "initial").drop(store.BATCH))
+    batch = spark.read.schema(schemas.READINGS).parquet(report.readings_path)
+    got, expected = (rows.join(botanists[at], "botanist_id").drop("id", "botanist_id").collect()
+                     for rows, at in ((streamed, root), (batch, batch_root)))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
     ids = read_table(spark, root, "readings").select("id")
     assert ids.distinct().count() == ids.count()
+    assert spark.read.parquet(store.table_dir(root, "quarantine")).count() == report.quarantined
