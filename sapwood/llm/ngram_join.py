@@ -25,16 +25,17 @@ _EXTRA = 10
 _PRODUCT_CELLS = 1 << 23
 
 
-def ngram_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_sets(texts: Texts, length: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of each text, end to end, and where each text's begin.
 
     A text with fewer words has its whole word sequence as its only n-gram; one without words
-    has none.
+    has none.  With ``wanted``, a flag for each text, the others have none either.
     """
     n_words, owner = len(texts.starts), texts.owners
     room = texts.first[owner + 1] - np.arange(n_words)
     opens = np.arange(n_words) == texts.first[owner]
-    at = np.flatnonzero((room >= length) | opens)
+    whole = (room >= length) | opens
+    at = np.flatnonzero(whole if wanted is None else whole & wanted[owner])
     grams = SpanHasher(texts.word_hashes()).spans(at, at + np.minimum(length, room[at]))
     own = owner[at]
     order = np.lexsort((grams, own))
