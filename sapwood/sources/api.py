@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sapwood import schemas
+from sapwood.operators.payloads import payload_validation
+from sapwood.session import new_run_dir
 
 Transport = Callable[[int], str]
 
@@ -59,3 +61,26 @@ def poll(spark: SparkSession, transport: Transport, first_id: int, last_id: int,
     ids = (spark.range(first_id, last_id + 1, numPartitions=partitions)
            .select(F.lit(run_at).cast("timestamp").alias("run_at"), F.col("id").alias("requested_id")))
     return ids.mapInPandas(fetch, schemas.PAYLOADS)
+
+
+def poll_until_misses(spark: SparkSession, transport: Transport, run_at: dt.datetime, *,
+                      first_id: int = 1, misses: int = 50, wave: int = 200, **options) -> DataFrame:
+    """Landed-payload rows of one poll run whose highest plant id is not known.
+
+    Ids are asked upward in waves of ``wave``; each wave is landed before it is looked at.  The
+    run ends with the last of ``misses`` misses in a row, and answers beyond it are left out.
+    ``options`` are those of :func:`poll`.
+    """
+    landed, last_hit, begin = [], first_id - 1, first_id
+    while begin - 1 - last_hit < misses:
+        landed.append(new_run_dir(spark, "poll"))
+        poll(spark, transport, begin, begin + wave - 1, run_at, **options).write.parquet(landed[-1])
+        asked = spark.read.schema(schemas.PAYLOADS).parquet(landed[-1])
+        hits = payload_validation(asked).where("status = 'ok'").select("requested_id").collect()
+        for hit in sorted(row.requested_id for row in hits):
+            if hit - last_hit > misses:
+                break
+            last_hit = hit
+        begin += wave
+    return (spark.read.schema(schemas.PAYLOADS).parquet(*landed)
+            .where(F.col("requested_id") <= last_hit + misses))

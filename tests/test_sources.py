@@ -36,6 +36,15 @@ def test_poll_lands_one_row_per_id_and_turns_failures_into_misses(spark):
     assert kept == [1, 2, 3, 5]
 
 
+def test_poll_finds_the_end_of_the_ids_by_itself(spark):
+    def fake_api(plant_id: int) -> str:
+        """Made-up responses: id 9 lies beyond three misses in a row."""
+        return json.dumps({"plant_id": plant_id} if plant_id in (1, 2, 5, 9) else {"error": "plant not found"})
+
+    rows = api.poll_until_misses(spark, fake_api, RUN, misses=3, wave=5, partitions=2)
+    assert sorted(r.requested_id for r in rows.collect()) == list(range(1, 9))
+
+
 def test_jdbc_round_trip_with_parallel_range_reads(spark, tiny):
     url = f"jdbc:derby:memory:sapwood{uuid.uuid4().hex[:8]};create=true"
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
