@@ -63,7 +63,7 @@ def test_repeated_lines_match_all_pairs(frame, odd_texts):
     for i, text in enumerate(odd_texts):
         for n, line in enumerate((text or "").split("\n")):
             found = words(line, True)
-            if len(found) >= 5:
+            if found:
                 own = shingles(found, 5)
                 if any(similar(own, s, 80) for s in seen):
                     want.add((i, n))
@@ -77,6 +77,13 @@ def test_repeated_lines_match_all_pairs(frame, odd_texts):
         assert row.text == (None if text is None else "\n".join(kept)) and row.n_lines == len(lines)
 
 
+def test_short_lines_go_when_an_earlier_line_has_the_same_words(frame):
+    docs = frame(["Read more\n\nhome", "read  more\n\nread more now\nmore read", "home\none two three four\nONE two three four"])
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (2, 0), (2, 2)}
+    assert [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()] == [
+        "Read more\n\nhome", "\nread more now\nmore read", "one two three four"]
+
+
 def test_repeated_passages_match_every_window(frame, odd_texts):
     first, rows = {}, [words(t) for t in odd_texts]
     for i, found in enumerate(rows):
