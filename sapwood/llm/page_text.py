@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sapwood.llm.staging import table
 
 _UNSEEN = frozenset("head script style template noscript title iframe object svg math datalist".split())
+# What may stand in a head; any other tag, or text, ends a head that was left open.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 _BLOCKS = _SPACED | frozenset(
@@ -130,6 +132,8 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html",):
             return
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close_to(len(self.open) - 1)
         if tag in _CLOSES:
             self._close_open(*_CLOSES[tag])
         if tag in _BLOCKS and tag != "option":
@@ -154,6 +158,8 @@ class _Page(HTMLParser):
             self._close_open(frozenset([tag]), limits)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
+            self._close_to(len(self.open) - 1)
         if self.open[-1].hidden:
             return
         holder = self._holder()

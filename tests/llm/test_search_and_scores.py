@@ -37,6 +37,12 @@ def test_pages_are_laid_out_as_seen(spark):
     assert rows[2] is None and rows[3] == "" and rows[4] == "x" and len(rows) == 5
 
 
+def test_a_head_left_open_ends_where_the_page_begins():
+    assert page_text.page_text("<head><title>x</title><p>text") == "text"
+    assert page_text.page_text("<html><head>\n<meta charset=utf-8><style>a</style>\n text <b>on</b>") == "text on"
+    assert page_text.page_text("<head><script>a</script><noscript>b</noscript><title>c</title></head><body>d") == "d"
+
+
 def test_insults_score_high_and_empty_texts_low(frame, odd_texts):
     """The insults are made up of lexicon words for the test."""
     texts = odd_texts + [f"{t} you stupid worthless idiot {i}" for i, t in enumerate(odd_texts[5:25])] * 3
