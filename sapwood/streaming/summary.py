@@ -14,9 +14,11 @@ does two cheap steps and reuses the batch operator for the heavy one:
    staging folder with ``summary.daily_summary`` (distributed, skew-safe) and
    written to ``output/day=<d>``.
 
-The high-water mark is the median over all plants of the newest time each has
-reported, whatever the size of a batch.  Sensors with clocks years ahead move it
-only if they are half of all sensors.
+The high-water mark is the median of the newest time each plant has reported,
+whatever the size of a batch.  Sensors with clocks years ahead move it only if
+they are half of all sensors.  A plant counts until ``SILENT_DAYS`` days on which
+readings arrived have passed without one of its own, so that retired plants do
+not hold the mark back.  Days without any arrival, as in an outage, do not count.
 
 No reading is lost: one that arrives for a closed day has the day summarised
 again from everything staged for it, and the new summary replaces the old.  A
@@ -38,6 +40,9 @@ from sapwood.operators.summary import daily_summary
 from sapwood.streaming.sinks import BATCH_ID, batch_ids, path_exists, run_available, write_batch_partition
 
 CLOCK_QUANTILE = 0.5
+SILENT_DAYS = 7
+
+CLOCKS_SCHEMA = "plant_id long, newest timestamp_ntz, heard_on date, silent_days int"
 
 PROGRESS_SCHEMA = "high_water timestamp_ntz, open_days array<date>"
 
@@ -83,27 +88,44 @@ def advance(previous_high: dt.datetime | None, open_days: list[dt.date],
     return high, [d for d in candidates if d not in closed], closed
 
 
-def _stage(batch: DataFrame, staging: str, batch_id: int) -> tuple[dt.datetime | None, list[dt.date]]:
+def plant_clocks(timed: DataFrame, held: DataFrame | None, today: dt.date) -> DataFrame:
+    """Newest time of each plant heard from lately, after readings that arrive ``today``.
+
+    ``held`` is the result for the batch before.  ``silent_days`` counts the days of arrival
+    since the plant's last reading.
+    """
+    heard = timed.groupBy("plant_id").agg(F.max("recording_taken").alias("newest")).select(
+        "plant_id", "newest", F.lit(today).alias("heard_on"), F.lit(0).alias("silent_days"))
+    if held is None:
+        return heard
+    last = held.agg(F.max("heard_on")).first()[0]
+    passed = int(last is None or today > last)
+    aged = held.withColumn("silent_days", F.coalesce("silent_days", F.lit(0)) + passed)
+    return (heard.unionByName(aged).groupBy("plant_id")
+            .agg(F.max("newest").alias("newest"), F.max("heard_on").alias("heard_on"),
+                 F.min("silent_days").alias("silent_days"))
+            .where(F.col("silent_days") < SILENT_DAYS))
+
+
+def _stage(batch: DataFrame, staging: str, batch_id: int,
+           today: dt.date) -> tuple[dt.datetime | None, list[dt.date]]:
     """Stage the batch's timed readings; return its high-water mark and its days."""
     timed = batch.filter(F.col("recording_taken").isNotNull())
     (timed.withColumn("day", F.to_date("recording_taken"))
           .withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("day", BATCH_ID).parquet(f"{staging}/rows"))
-    newest = timed.groupBy("plant_id").agg(F.max("recording_taken").alias("newest"))
-    clocks = f"{staging}/clocks"
-    earlier = [i for i in batch_ids(batch.sparkSession, clocks) if i < batch_id]
-    if earlier:
-        held = batch.sparkSession.read.parquet(f"{clocks}/{BATCH_ID}={earlier[-1]}")
-        newest = newest.unionByName(held).groupBy("plant_id").agg(F.max("newest").alias("newest"))
-    write_batch_partition(newest, clocks, batch_id)
-    if not path_exists(batch.sparkSession, f"{clocks}/{BATCH_ID}={batch_id}"):
-        return None, []  # no timed reading so far
-    high = (batch.sparkSession.read.parquet(f"{clocks}/{BATCH_ID}={batch_id}")
-            .agg(F.percentile_approx("newest", CLOCK_QUANTILE)).first()[0])
     # Distinct days are bounded by the calendar span of the batch, not by its rows.
     days = timed.agg(F.collect_set(F.to_date("recording_taken"))).first()[0]
-    return high, list(days or [])
+    if not days:
+        return None, []
+    clocks, read = f"{staging}/clocks", batch.sparkSession.read.schema(CLOCKS_SCHEMA)
+    earlier = [i for i in batch_ids(batch.sparkSession, clocks) if i < batch_id]
+    held = read.parquet(f"{clocks}/{BATCH_ID}={earlier[-1]}") if earlier else None
+    write_batch_partition(plant_clocks(timed, held, today), clocks, batch_id)
+    high = (read.parquet(f"{clocks}/{BATCH_ID}={batch_id}")
+            .agg(F.percentile_approx("newest", CLOCK_QUANTILE)).first()[0])
+    return high, list(days)
 
 
 def summarise_days(spark: SparkSession, plants: DataFrame, staging: str, output: str,
@@ -127,7 +149,7 @@ def start_daily_summary(readings: DataFrame, plants: DataFrame, staging: str, ou
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous_high, open_days = _previous_progress(spark, staging, batch_id)
-        batch_high, batch_days = _stage(batch, staging, batch_id)
+        batch_high, batch_days = _stage(batch, staging, batch_id, dt.datetime.now(dt.UTC).date())
         high, still_open, closed = advance(previous_high, open_days, batch_high, batch_days, delay)
         summarise_days(spark, plants, staging, output, closed)
         record = spark.createDataFrame([(high, still_open)], PROGRESS_SCHEMA)

@@ -126,6 +126,20 @@ def test_wrong_clocks_and_late_readings_lose_no_day(spark):
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
 
 
+def test_retired_plants_do_not_hold_days_open(spark, monkeypatch):
+    """Six of ten plants fall silent after the first day; later days still close."""
+    run, start = new_run_dir(spark, "test-retired"), dt.datetime(2026, 3, 1, 9)
+    monkeypatch.setattr(summary, "SILENT_DAYS", 2)
+    highs = []
+    for d in range(4):
+        rows = [(10 * d + p, p, start + dt.timedelta(days=d), 40.0, 20.0, None, 1) for p in range(4 if d else 10)]
+        # The second batch of a day does not count as another day of silence.
+        for part in (0, 1):
+            batch = spark.createDataFrame(rows[part::2], schemas.READINGS)
+            highs.append(summary._stage(batch, f"{run}/staging", 2 * d + part, dt.date(2026, 3, 2 + d))[0])
+    assert highs == [start] * 4 + [start + dt.timedelta(days=n) for n in (1, 2, 2, 3)]
+
+
 def test_daily_summary_stream_resumes_from_its_progress(spark, tiny):
     run = new_run_dir(spark, "test-summary-restart")
     readings = read_table(spark, tiny, "readings")
