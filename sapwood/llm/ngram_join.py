@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sapwood.llm.similar_sets import candidate_groups, prefix_sizes
-from sapwood.llm.staging import KeyFilter, components, rows_with_key, stage, table
+from sapwood.llm.staging import KeyFilter, components, stage, table
 from sapwood.llm.words import SpanHasher, Texts, mix, split_words
 
 _EXTRA = 10
@@ -138,6 +138,12 @@ def _cluster_block(found: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[linked_clusters(tokens.flatten().to_numpy(), first, percent)], "b": ids})
 
 
+def first_documents(signed: DataFrame) -> DataFrame:
+    """``(size, key, id, prefix)`` of the smallest id of each class of equal sets, and of no other."""
+    return (signed.where("size > 0").groupBy("size", "key").agg(F.min(F.struct("id", "prefix")).alias("first"))
+            .select("size", "key", "first.id", "first.prefix"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Class of every document under links of n-gram Jaccard similarity of ``percent`` or more.
 
@@ -147,12 +153,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     have no n-gram and form classes of their own.  Ids must be distinct.
     """
     signed = stage(signatures(docs, length, percent), "signatures")
-    classes = signed.where("size > 0").groupBy("size", "key").agg(F.min("id").alias("first"))
-    members = stage(signed.select("id", "size", "key").join(classes, ["size", "key"], "left")
+    firsts = stage(first_documents(signed), "first-documents")
+    members = stage(signed.select("id", "size", "key")
+                    .join(firsts.select("size", "key", F.col("id").alias("first")), ["size", "key"], "left")
                     .select("id", "size", F.coalesce("first", "id").alias("first")), "classes")
-    firsts = members.where("id = first and size > 0").select(F.xxhash64("id").alias("spot"))
-    distinct = rows_with_key(signed.select("id", "size", "prefix", F.xxhash64("id").alias("spot")), firsts, "spot")
-    blocks = stage(candidate_groups(distinct.select("id", "size", "prefix"), percent, _EXTRA), "blocks")
+    blocks = stage(candidate_groups(firsts.select("id", "size", "prefix"), percent, _EXTRA), "blocks")
     links = (_full_sets(docs, blocks.select("id").distinct(), length).join(blocks, "id")
              .groupBy("group", "left", "right")
              .applyInArrow(lambda found: _cluster_block(found, percent), "a long, b long"))

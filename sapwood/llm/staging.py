@@ -51,20 +51,6 @@ class KeyFilter:
         return (bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def rows_with_key(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows whose evenly spread hash in ``column`` is among the keys, and possibly a few others.
-
-    Wide rows are filtered where they lie instead of being shuffled for a join.
-    """
-    chosen, at = KeyFilter(keys, F.col(column)), rows.columns.index(column)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(chosen.test(batch.column(at).to_numpy())))
-
-    return rows.mapInArrow(choose, rows.schema)
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)`` of long ids.
 

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from sapwood.llm import line_dedup, ngram_join, quality_rules, substring_dedup
+from sapwood.llm import line_dedup, ngram_join, quality_rules, staging, substring_dedup
 from sapwood.llm.similar_sets import BLOCK_TOKENS, candidate_groups
 
 
@@ -84,6 +84,25 @@ def test_short_lines_go_when_an_earlier_line_has_the_same_words(frame):
         "Read more\n\nhome", "\nread more now\nmore read", "one two three four"]
 
 
+def test_one_member_of_each_class_is_compared_however_many_classes_there_are(frame, monkeypatch):
+    """A small key filter stands for one that a large corpus has filled."""
+    wide = staging.KeyFilter.__init__
+    monkeypatch.setattr(staging.KeyFilter, "__init__", lambda self, keys, hashed, bits=15: wide(self, keys, hashed, bits))
+    compared = []
+
+    def watched(prefixes, *rest):
+        compared.append(prefixes.count())
+        return candidate_groups(prefixes, *rest)
+
+    monkeypatch.setattr(line_dedup, "candidate_groups", watched)
+    monkeypatch.setattr(ngram_join, "candidate_groups", watched)
+    texts = [" ".join(f"w{i}x{k}" for k in range(9)) for i in range(3000)]
+    docs = frame(texts + texts)
+    assert line_dedup.repeated_lines(docs).count() == 3000
+    assert ngram_join.near_duplicates(docs).where("component_id != doc_id").count() == 3000
+    assert compared == [3000, 3000]
+
+
 def test_repeated_passages_match_every_window(frame, odd_texts):
     first, rows = {}, [words(t) for t in odd_texts]
     for i, found in enumerate(rows):
