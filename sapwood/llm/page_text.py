@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sapwood.llm.staging import table
 
-_UNSEEN = frozenset("head script style template noscript title iframe object svg math datalist".split())
+_UNSEEN = frozenset("head script style template noscript title iframe object datalist".split())
+# Parts of drawings and formulas that are not drawn where they stand.
+_UNDRAWN = frozenset("annotation annotation-xml desc metadata defs symbol clippath mask marker pattern mphantom".split())
 # What may stand in a head; any other tag, or text, ends a head that was left open.
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 _BLOCKS = _SPACED | frozenset(
     "html body div section article aside nav header footer main address form fieldset li dt dd caption "
-    "figcaption details summary thead tbody tfoot tr td th hr option".split())
+    "figcaption details summary thead tbody tfoot tr td th hr option text".split())
 # An opening tag ends these open elements, as far as the nearest of the limits.
 _CLOSES = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
@@ -136,8 +138,8 @@ class _Page(HTMLParser):
             self._close_to(len(self.open) - 1)
         if tag in _CLOSES:
             self._close_open(*_CLOSES[tag])
-        if tag in _BLOCKS and tag != "option":
-            self._close_open(frozenset(["p"]), frozenset(["td", "th", "table", "li", "div", "button"]))
+        if tag in _BLOCKS and tag not in ("option", "text"):
+            self._close_open(frozenset(["p"]), frozenset(["td", "th", "table", "li", "div", "button", "foreignobject"]))
         holder = self._holder()
         if tag in ("br", "hr"):
             holder.inline.append("\n")
@@ -145,7 +147,8 @@ class _Page(HTMLParser):
             return
         given = dict(attrs)
         hidden = (self.open[-1].hidden or tag in _UNSEEN or "hidden" in given
-                  or bool(_HIDING.search(given.get("style") or "")))
+                  or bool(_HIDING.search(given.get("style") or ""))
+                  or tag in _UNDRAWN and any(e.tag in ("svg", "math") for e in self.open))
         start = given.get("start") or "1"
         if tag in _BLOCKS and not hidden:
             holder.end_line()

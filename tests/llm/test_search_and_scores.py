@@ -43,6 +43,15 @@ def test_a_head_left_open_ends_where_the_page_begins():
     assert page_text.page_text("<head><script>a</script><noscript>b</noscript><title>c</title></head><body>d") == "d"
 
 
+def test_formulas_and_labels_of_drawings_are_read():
+    formula = ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+               "<annotation encoding='application/x-tex'>x=2</annotation></semantics></math> holds.")
+    assert page_text.page_text(formula) == "So x=2 holds."
+    chart = ("<p>Sales<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0 0'/>"
+             "<text x=1>May</text><text x=2>June <tspan>7</tspan></text></svg><p>End <desc>here</desc>")
+    assert page_text.page_text(chart) == "Sales\nMay\nJune 7\n\nEnd here"
+
+
 def test_insults_score_high_and_empty_texts_low(frame, odd_texts):
     """The insults are made up of lexicon words for the test."""
     texts = odd_texts + [f"{t} you stupid worthless idiot {i}" for i, t in enumerate(odd_texts[5:25])] * 3
