@@ -26,6 +26,11 @@ _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+# Bytes outside terms: all ASCII but letters and digits.
+NO_TERM = np.zeros(256, dtype=bool)
+NO_TERM[:128] = True
+NO_TERM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -108,12 +113,10 @@ class Texts:
         return self.data[self.starts[i]: self.ends[i]].tobytes()
 
 
-def split_words(column: pa.Array, lower: bool = False,
-                slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into runs of about ``slice_bytes`` and find their words.
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of about ``slice_bytes``: ``(first row, bytes, bounds of the rows)``.
 
-    A null text has no words.  A text longer than a slice makes a run of its own.  With
-    ``lower``, hashes ignore the case of A-Z.
+    A null text is empty.  A text longer than a slice makes a run of its own.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if isinstance(column, pa.ChunkedArray):
@@ -127,12 +130,22 @@ def split_words(column: pa.Array, lower: bool = False,
     while row < len(column):
         end = int(np.searchsorted(at, at[row] + slice_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(column))
-        yield _words(row, everything[at[row]: at[end]], at[row: end + 1] - at[row], lower)
+        yield row, everything[at[row]: at[end]], at[row: end + 1] - at[row]
         row = end
 
 
-def _words(row: int, data: np.ndarray, bounds: np.ndarray, lower: bool) -> Texts:
-    space = _IS_SPACE[data]
+def split_words(column: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES,
+                gaps: np.ndarray = _IS_SPACE) -> Iterator[Texts]:
+    """Find the words of each slice of a string column; ``gaps`` flags the bytes between words.
+
+    With ``lower``, hashes ignore the case of A-Z.
+    """
+    for row, data, bounds in text_slices(column, slice_bytes):
+        yield _words(row, data, bounds, lower, gaps)
+
+
+def _words(row: int, data: np.ndarray, bounds: np.ndarray, lower: bool, gaps: np.ndarray) -> Texts:
+    space = gaps[data]
     begins = ~space
     stops = begins.copy()
     inner = np.ones(len(data) + 1, dtype=bool)
