@@ -2,32 +2,29 @@
 
 SentencePiece marks every space with a symbol of its own before it merges characters to pieces.
 Where no piece of the model goes on from another character into a mark, text falls apart before
-each run of marks into *marked words* that are segmented independently.  A corpus has far fewer
-distinct marked words than words, so the work is laid out around a table of them:
+each run of marks into *marked words* that are segmented independently.  Tasks read their texts in
+large blocks.  Each block has a table of its distinct marked words, which the model segments, and
+every text looks the ids of its words up by their place in that table.
 
-1. texts are read in blocks; each block lists its distinct marked words and, for every text, the
-   number of each of its words in that list;
-2. the words of all blocks form one table of distinct words, which the model segments;
-3. the ids join each block's list again, and the block's texts look theirs up by position.
-
-A word in millions of blocks is one row on one side of the join, so Spark can split it.
+The tables stay inside the tasks.  One table for the whole corpus would save some segmenting, but
+its join moves more bytes than the texts have.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sapwood.llm.staging import stage, table
+from sapwood.llm.staging import table
 from sapwood.llm.words import text_slices
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 24
 _BATCH_WORDS = 4096
 _MARK = "▁"
 
@@ -74,58 +71,18 @@ def marked_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArr
     return words.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """``(block, doc_id, words)`` of every text and ``(block, at, word)`` of every block's distinct words."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for row, data, bounds in text_slices(batch.column(1), BLOCK_BYTES):
-                words, first = marked_words(data, bounds)
-                held, n, texts = words.dictionary.cast(pa.string()), len(words.dictionary), len(bounds) - 1
-                places = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), words.indices)
-                yield pa.record_batch({
-                    "block": pa.array(np.full(texts, block)), "doc_id": batch.column(0).slice(row, texts),
-                    "words": places, "at": pa.nulls(texts, pa.int32()), "word": pa.nulls(texts, pa.string())})
-                yield pa.record_batch({
-                    "block": pa.array(np.full(n, block)), "doc_id": pa.nulls(n, pa.int64()),
-                    "words": pa.nulls(n, places.type), "at": pa.array(np.arange(n, dtype=np.int32)), "word": held})
-                block += 1
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "block long, doc_id long, words array<int>, at int, word string")
-
-
-def segmented(words: DataFrame, model: str) -> DataFrame:
-    """``(word, ids)`` of a table of distinct marked words."""
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _processor(model)
-        lone = [processor.piece_to_id(_MARK)]
-        for batch in batches:
-            for start in range(0, len(batch), _BATCH_WORDS):
-                some = batch.column(0).slice(start, _BATCH_WORDS)
-                # The model itself puts one mark in front, and none before an empty text.
-                texts = [word[1:] for word in some.to_pylist()]
-                ids = processor.encode(texts, num_threads=1)
-                yield pa.record_batch({"word": some, "ids": pa.array(
-                    [found if text else lone for text, found in zip(texts, ids)], pa.list_(pa.int32()))})
-
-    return words.mapInArrow(segment, "word string, ids array<int>")
-
-
-def _looked_up(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of a block's texts, from the ids of the block's distinct words."""
-    words = words.combine_chunks().sort_by("at")
-    held = words["ids"].combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
-    ends = held.offsets.to_numpy().astype(np.int64)
-    ids = held.values.to_numpy()
-    places = texts["words"].combine_chunks()
-    word = places.flatten().to_numpy()
-    first = places.offsets.to_numpy() - places.offsets[0].as_py()
-    lengths = ends[word + 1] - ends[word]
-    total = np.concatenate([[0], np.cumsum(lengths)])
-    found = ids[np.repeat(ends[word] - total[:-1], lengths) + np.arange(total[-1])]
-    return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(
-        pa.array(total[first].astype(np.int32)), pa.array(found.astype(np.int32)))})
+def _segmented(words: pa.Array, model: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the marked words in order, and where each word's begin."""
+    processor = _processor(model)
+    lone = [processor.piece_to_id(_MARK)]
+    ids, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for start in range(0, len(words), _BATCH_WORDS):
+        # The model itself puts one mark in front, and none before an empty text.
+        texts = [word[1:] for word in words.slice(start, _BATCH_WORDS).to_pylist()]
+        found = [own if text else lone for text, own in zip(texts, processor.encode(texts, num_threads=1))]
+        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+    return np.concatenate(ids), np.cumsum(np.concatenate(lengths))
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
@@ -136,12 +93,21 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     :func:`check_model` says which models qualify.
     """
     check_model(model)
-    blocks = stage(_blocks(docs), "marked-words")
-    words = blocks.where("at is not null").select("block", "at", "word")
-    ids = words.join(segmented(words.select("word").distinct(), model), "word").select(F.col("block").alias("home"), "at", "ids")
-    texts = blocks.where("at is null").select("block", "doc_id", "words")
-    return (texts.groupBy("block").cogroup(ids.groupBy("home"))
-            .applyInArrow(_looked_up, "doc_id long, ids array<int>"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_slices(batch.column(1), BLOCK_BYTES):
+                words, first = marked_words(data, bounds)
+                ids, ends = _segmented(words.dictionary, model)
+                word = words.indices.to_numpy()
+                lengths = ends[word + 1] - ends[word]
+                total = np.concatenate([[0], np.cumsum(lengths)])
+                found = ids[np.repeat(ends[word] - total[:-1], lengths) + np.arange(total[-1])]
+                yield pa.record_batch({
+                    "doc_id": batch.column(0).slice(row, len(bounds) - 1),
+                    "ids": pa.ListArray.from_arrays(pa.array(total[first].astype(np.int32)), pa.array(found))})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

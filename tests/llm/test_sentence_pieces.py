@@ -19,7 +19,7 @@ ODD = [" ", "  ", "a  ", "  a", "a▁b", "a▁ b", "▁", " ▁▁  x", "x ▁",
        "\U0001d54f <0x0A>", " 　x", "é ﬁ", "word" * 5000, " " * 3001, "A a A a a"]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 22, 100])
+@pytest.mark.parametrize("block_bytes", [1 << 24, 100])
 def test_ids_and_decoded_texts_equal_the_library(frame, odd_texts, model, monkeypatch, block_bytes):
     monkeypatch.setattr(sentence_pieces, "BLOCK_BYTES", block_bytes)
     texts, processor = odd_texts + ODD, SentencePieceProcessor(model_file=model)
