@@ -55,11 +55,49 @@ def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, texts.bounds)
 
 
+class _LetterTokens:
+    """Token ids of words made of letters alone, straight from a tokenizer's merges.
+
+    Such words skip the patterns that split text, which cost more than the merges.  Letters are
+    Latin, Greek or Cyrillic ones; :meth:`ids` gives None for other words, and for all words if the
+    tokenizer treats letters in another way.
+    """
+
+    def __init__(self, tokenizer):
+        self._tokenizer, self._spelling = tokenizer, {}
+        probe = ["the", "Straße", "ÉTÉ", "Niño", "сад", "ΣΟΦΟΣ", "unrepeatable"]
+        try:
+            self._plain = self.ids(probe) == [e.ids for e in tokenizer.encode_batch(probe, add_special_tokens=False)]
+        except Exception:  # parts that a tokenizer may lack, or characters its merges don't know
+            self._plain = False
+
+    def _spelled(self, word: str) -> str:
+        """The word in the characters that stand for its bytes."""
+        for letter in word:
+            if ord(letter) not in self._spelling:
+                (shown, _), = self._tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+                self._spelling[ord(letter)] = shown
+        return word.translate(self._spelling)
+
+    def ids(self, words: list[str]) -> list[list[int] | None]:
+        found: list[list[int] | None] = [None] * len(words)
+        at = [i for i, word in enumerate(words) if word.isalpha() and max(word) < "\u0530"]
+        if not at or not getattr(self, "_plain", True):
+            return found
+        tokenize = self._tokenizer.model.tokenize
+        for i, word in zip(at, self._tokenizer.normalizer.normalize_str(" ".join(words[i] for i in at)).split(" ")):
+            if word.isascii():
+                found[i] = [token.id for token in tokenize(word)]
+            elif word.isalpha():
+                found[i] = [token.id for token in tokenize(self._spelled(word))]
+        return found
+
+
 class _WordTokens:
     """Token ids of words and marks, each distinct one tokenized once.
 
     Valid for tokenizers that ignore the case of A-Z and never merge across white space or from
-    letters to marks.  The cache starts anew when full.
+    letters to marks.  A full cache drops the words met in one run of texts only.
     """
 
     def __init__(self, path: str):
@@ -67,39 +105,57 @@ class _WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
+        self._letters = _LetterTokens(self._tokenizer)
         self._known: dict[int, int] = {}
         self._ids = np.zeros(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
+        self._uses = np.zeros(0, dtype=np.int32)
+
+    def _make_room(self) -> None:
+        """Keep words used more than once, at most half of what the cache holds."""
+        kept = np.flatnonzero(self._uses > 1)
+        if len(kept) > _CACHED_WORDS // 2:
+            kept = np.sort(kept[np.argsort(-self._uses[kept], kind="stable")[: _CACHED_WORDS // 2]])
+        lengths = self._ends[kept + 1] - self._ends[kept]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        self._ids = self._ids[np.repeat(self._ends[kept] - total[:-1], lengths) + np.arange(total[-1])]
+        self._ends, self._uses = total, self._uses[kept] // 2
+        keys = np.fromiter(self._known, np.int64, len(self._known))
+        self._known = dict(zip(keys[kept].tolist(), range(len(kept))))
 
     def _learn(self, keys: list[int], words: list[str]) -> None:
         ids, lengths = [self._ids], []
         for i in range(0, len(words), _BATCH_WORDS):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[i: i + _BATCH_WORDS], add_special_tokens=False)]
+            some = words[i: i + _BATCH_WORDS]
+            found = self._letters.ids(some)
+            rest = [j for j, own in enumerate(found) if own is None]
+            for j, e in zip(rest, self._tokenizer.encode_batch_fast([some[j] for j in rest], add_special_tokens=False)):
+                found[j] = e.ids
             lengths += map(len, found)
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         self._known.update(zip(keys, range(len(self._known), len(self._known) + len(keys))))
         self._ids = np.concatenate(ids)
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self._uses = np.concatenate([self._uses, np.zeros(len(keys), np.int32)])
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's begin."""
         if len(self._known) > _CACHED_WORDS:
-            self._clear()
+            self._make_room()
         starts, ends, first = _units(texts)
         hashes = texts.byte_hasher().spans(starts, ends)
         special = np.flatnonzero((texts.data[:-1] == 60) & (texts.data[1:] == 124))  # <| may open a special token
         exact = np.unique(np.searchsorted(starts, special, side="right") - 1)
         hashes[exact] = replace(texts, lower=False).byte_hasher().spans(starts[exact], ends[exact]) if len(exact) else 0
-        distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, at, back = np.unique(hashes.view(np.int64), return_index=True, return_inverse=True)
         keys, known = distinct.tolist(), self._known
         new = [i for i, key in enumerate(keys) if key not in known]
         if new:
             data = texts.data.tobytes()
             self._learn([keys[i] for i in new], [data[starts[j]: ends[j]].decode("utf-8", "replace") for j in at[new]])
-        entry = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[back]
+        entry = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
+        self._uses[entry] += 1
+        entry = entry[back]
         lengths = self._ends[entry + 1] - self._ends[entry]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(self._ends[entry] - total[:-1], lengths) + np.arange(total[-1])]
