@@ -139,9 +139,8 @@ def _cluster_block(found: pa.Table, percent: int) -> pa.Table:
 
 
 def first_documents(signed: DataFrame) -> DataFrame:
-    """``(size, key, id, prefix)`` of the smallest id of each class of equal sets, and of no other."""
-    return (signed.where("size > 0").groupBy("size", "key").agg(F.min(F.struct("id", "prefix")).alias("first"))
-            .select("size", "key", "first.id", "first.prefix"))
+    """``(size, key, id)`` of the smallest id of each class of equal sets."""
+    return signed.where("size > 0").groupBy("size", "key").agg(F.min("id").alias("id"))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -157,7 +156,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     members = stage(signed.select("id", "size", "key")
                     .join(firsts.select("size", "key", F.col("id").alias("first")), ["size", "key"], "left")
                     .select("id", "size", F.coalesce("first", "id").alias("first")), "classes")
-    blocks = stage(candidate_groups(firsts.select("id", "size", "prefix"), percent, _EXTRA), "blocks")
+    prefixes = signed.select("id", "size", "prefix").join(firsts.select("id"), "id", "left_semi")
+    blocks = stage(candidate_groups(prefixes, percent, _EXTRA), "blocks")
     links = (_full_sets(docs, blocks.select("id").distinct(), length).join(blocks, "id")
              .groupBy("group", "left", "right")
              .applyInArrow(lambda found: _cluster_block(found, percent), "a long, b long"))
