@@ -1,17 +1,15 @@
 """The nightly archive job: summarise closed days, write them, then purge them.
 
-``archive`` summarises every day before ``as_of`` that has readings and is not
-archived yet (days already archived are never rebuilt), writes one archive
-partition per day, and only after that write succeeds writes the fact table
-again without exactly those days' readings.  Readings with no time, on
-archived days or on or after ``as_of`` are neither summarised nor purged, so a
-reading that lands while the job runs is kept for the next night.
-
-The purged fact table is written to a new location chosen by the caller (the
-job never deletes existing data), in the store's layout by ingest batch, so that
-it can take the old table's place; the report says where and how many readings
-it dropped.  A rerun with the same ``as_of`` finds no open day and
-writes and purges nothing.
+``archive`` works on the store that the ingest fills.  It summarises every day before ``as_of``
+that has readings and is not archived yet (days already archived are never rebuilt), writes one
+archive partition per day, and only after that write succeeds drops exactly those readings from
+the fact table.  Readings with no time, on archived days or on or after ``as_of`` are neither
+summarised nor purged, and one that lands while the job runs is kept.
+
+The job notes what it is about to purge before it writes.  A run that finds such a note of a run
+that broke off completes it first: it writes the same days again if their summaries had not all
+been written, and purges them.  A rerun with the same ``as_of`` finds no open day and writes and
+purges nothing.
 """
 
 from __future__ import annotations
@@ -26,8 +24,10 @@ from sapwood import schemas
 from sapwood.operators.quality import archived_days
 from sapwood.operators.summary import daily_summary
 from sapwood.plans.cleaning import DAILY_SUMMARY_SQL
-from sapwood.session import new_run_dir, shared_dir
-from sapwood.sources import store
+from sapwood.plans.ingest import RESOLVED_SQL, ingest, working_store
+from sapwood.plans.payloads import read_payloads
+from sapwood.session import new_run_dir
+from sapwood.sources import facts, store
 from sapwood.sources.archive import partition_location, read_archive, write_archive
 from sapwood.sources.tables import read_table
 
@@ -42,21 +42,17 @@ class ArchiveReport:
 
     days: list[str] = field(default_factory=list)
     locations: list[str] = field(default_factory=list)
-    rows_written: int = 0
     readings_deleted: int = 0
-    readings_path: str = ""
 
 
-def open_days(readings: DataFrame, archive: DataFrame, as_of: dt.date) -> DataFrame:
-    """Days before ``as_of`` that have readings and no archived rows (column ``day``).
+def open_days(readings: DataFrame, archive: DataFrame, as_of: dt.date) -> dict[str, int]:
+    """Readings of each day before ``as_of`` that has some and no archived rows.
 
-    One row per day: a small table, whatever the size of the fact table.
+    One entry per calendar day, whatever the size of the fact table.
     """
-    days = (readings.filter(F.col("recording_taken").isNotNull())
-            .select(F.to_date("recording_taken").alias("day"))
-            .filter(F.col("day") < F.lit(as_of))
-            .distinct())
-    return days.join(archived_days(archive), "day", "left_anti")
+    days = (readings.where(F.col("recording_taken") < F.lit(as_of.isoformat()).cast("timestamp_ntz"))
+            .groupBy(F.to_date("recording_taken").alias("day")).count())
+    return {str(row["day"]): row["count"] for row in days.join(archived_days(archive), "day", "left_anti").collect()}
 
 
 def with_partitions(summary: DataFrame) -> DataFrame:
@@ -69,72 +65,66 @@ def with_partitions(summary: DataFrame) -> DataFrame:
     )
 
 
-def purge(readings: DataFrame, summarised: DataFrame) -> DataFrame:
-    """The readings whose day and ingest batch are not among ``summarised``.
-
-    Readings without a time are kept, and so are those of a batch that landed after the summary.
-    """
-    return (readings.withColumn("day", F.to_date("recording_taken"))
-            .join(summarised, ["day", store.BATCH], "left_anti").drop("day"))
-
-
-def archive(spark: SparkSession, root: str, as_of: dt.date, readings_out: str, *,
-            fmt: str = "csv") -> ArchiveReport:
-    """Run the archive for the store at ``root``; write the purged fact table to ``readings_out``."""
-    shared_dir(spark)
-    readings = store.read_batches(spark, root, "readings", schemas.READINGS)
-    plants = read_table(spark, root, "plants")
-    archive_root = store.table_dir(root, "daily_summaries")
-    days = open_days(readings, read_archive(spark, archive_root), as_of)
-    # One row per calendar day: its size is bounded by the span of days, not
-    # by the readings, so it is fixed once (checkpointed) and broadcast.
-    days = days.checkpoint()
-    report = ArchiveReport(days=sorted(str(r["day"]) for r in days.collect()))
-
-    todo = readings.join(F.broadcast(days), F.to_date(readings["recording_taken"]) == days["day"],
-                         "left_semi")
-    summarised = (todo.groupBy(F.to_date("recording_taken").alias("day"), store.BATCH)
-                  .agg(F.count(F.lit(1)).alias("readings")).checkpoint())
-    written = with_partitions(daily_summary(todo.drop(store.BATCH), plants))
-    write_archive(written, archive_root, fmt)
-    report.locations = [partition_location(archive_root, d[0:4], d[5:7], d[8:10]) for d in report.days]
-    report.rows_written = read_archive(spark, archive_root).join(
-        days.select(F.date_format("day", "yyyy").alias("partition_0"),
-                    F.date_format("day", "MM").alias("partition_1"),
-                    F.date_format("day", "dd").alias("partition_2")),
-        ["partition_0", "partition_1", "partition_2"], "left_semi").count()
-
-    # Read anew: batches that have landed since the job began are kept.
-    kept = purge(store.read_batches(spark, root, "readings", schemas.READINGS), summarised)
-    kept.write.mode("errorifexists").partitionBy(store.BATCH).parquet(readings_out)
-    report.readings_deleted = summarised.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
-    report.readings_path = readings_out
+def _complete(spark: SparkSession, root: str, held: facts.Version, fmt: str, report: ArchiveReport) -> None:
+    """Write the summaries of the planned days, unless that is done, and purge their readings."""
+    purge, archive_root = held.purge, store.table_dir(root, "daily_summaries")
+    if not purge.written:
+        readings = facts.frame(spark, [p for p in held.parts if p.path in purge.paths], purge.days)
+        write_archive(with_partitions(daily_summary(readings, read_table(spark, root, "plants"))), archive_root, fmt)
+        facts.note_written(spark, root)
+    facts.finish_purge(spark, root)
+    report.days += purge.days
+    report.locations += [partition_location(archive_root, d[0:4], d[5:7], d[8:10]) for d in purge.days]
+    report.readings_deleted += purge.readings
+
+
+def archive(spark: SparkSession, root: str, as_of: dt.date, *, fmt: str = "csv") -> ArchiveReport:
+    """Run the archive for the store at ``root``; report the days written and the readings deleted."""
+    report = ArchiveReport()
+    held = facts.current(spark, root)
+    if held.purge:
+        _complete(spark, root, held, fmt, report)
+        held = facts.current(spark, root)
+    archived = read_archive(spark, store.table_dir(root, "daily_summaries"))
+    days = open_days(facts.frame(spark, held.parts), archived, as_of)
+    if days:
+        _complete(spark, root, facts.plan_purge(spark, root, held, days, sum(days.values())), fmt, report)
     return report
 
 
 def _run(spark: SparkSession, root: str, as_of: dt.date) -> tuple[str, ArchiveReport]:
     work = new_run_dir(spark, "store")
     store.create_store(spark, root, work)
-    report = archive(spark, work, as_of, f"{new_run_dir(spark, 'readings')}")
-    return work, report
+    return work, archive(spark, work, as_of)
 
 
 def archive_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Archive a working copy of the store under ``root``; return the archive rows written."""
+    """Archive a store on top of the tables under ``root``; return the archive rows written."""
     work, report = _run(spark, root, as_of)
-    written_days = spark.createDataFrame([(d,) for d in report.days], "day string")
-    keys = written_days.select(F.substring("day", 1, 4).alias("partition_0"),
-                               F.substring("day", 6, 2).alias("partition_1"),
-                               F.substring("day", 9, 2).alias("partition_2"))
+    keys = spark.createDataFrame([tuple(day.split("-")) for day in report.days], "partition_0 string, partition_1 string, partition_2 string")
     return (read_archive(spark, store.table_dir(work, "daily_summaries"))
-            .join(keys, ["partition_0", "partition_1", "partition_2"], "left_semi")
-            .select(*ARCHIVE_COLUMNS))
+            .join(keys, keys.columns, "left_semi").select(*ARCHIVE_COLUMNS))
 
 
 def purge_archived(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Archive a working copy of the store under ``root``; return the readings it keeps."""
-    _, report = _run(spark, root, as_of)
-    return spark.read.schema(schemas.READINGS).parquet(report.readings_path).select(*schemas.READINGS.fieldNames())
+    """Archive a store on top of the tables under ``root``; return the readings it keeps."""
+    work, _ = _run(spark, root, as_of)
+    return facts.read(spark, work)
+
+
+def store_cycle(spark: SparkSession, root: str, midnight: dt.date = AS_OF) -> DataFrame:
+    """Two days of a store without an archive: ingest, archive, ingest the next runs, archive again.
+
+    The payload runs before ``midnight`` (UTC) come in first and the archive runs as of that day;
+    the others follow, and it runs as of the next.  All four work on one store.  Returns the archive.
+    """
+    work = working_store(spark, root)
+    payloads, starts = read_payloads(spark, root), F.lit(f"{midnight.isoformat()} 00:00:00+00:00").cast("timestamp")
+    ingest(spark, work, payloads.where(F.col("run_at") < starts))
+    archive(spark, work, midnight)
+    ingest(spark, work, payloads.where(F.col("run_at") >= starts))
+    archive(spark, work, midnight + dt.timedelta(days=1))
+    return read_archive(spark, store.table_dir(work, "daily_summaries")).select(*ARCHIVE_COLUMNS)
 
 
 _DAYS_SQL = """
@@ -161,3 +151,32 @@ SELECT plant_id, common_name, scientific_name, avg_temperature, avg_moisture,
        strftime(day, '%d') AS partition_2
 FROM summary WHERE day IN (SELECT day FROM open_days)
 """
+
+# The summary query reads the readings and plants that each archive run finds.
+STORE_CYCLE_SQL = RESOLVED_SQL + """,
+arrived AS (
+    SELECT 1 AS phase, r.* FROM main.readings r
+    UNION ALL
+    SELECT CASE WHEN run_at < TIMESTAMPTZ '2026-03-05 00:00:00+00' THEN 1 ELSE 2 END, 0, plant_id,
+           recording_ts, moisture, temperature, watered_ts, botanist_id FROM resolved
+),
+first_days AS (
+    SELECT DISTINCT CAST(recording_taken AS DATE) AS day FROM arrived
+    WHERE phase = 1 AND recording_taken < TIMESTAMP '2026-03-05'
+),
+readings AS (
+    SELECT * EXCLUDE (phase) FROM arrived
+    WHERE recording_taken < TIMESTAMP '2026-03-06'
+      AND (phase = 1 OR CAST(recording_taken AS DATE) NOT IN (SELECT day FROM first_days))
+),
+plants AS (
+    SELECT plant_id, scientific_name, common_name FROM main.plants
+    UNION ALL SELECT plant_id, scientific_name, common_name FROM np
+),
+summary AS (""" + DAILY_SUMMARY_SQL + """)
+SELECT plant_id, common_name, scientific_name, avg_temperature, avg_moisture,
+       temperature_outliers, moisture_outliers,
+       strftime(day, '%Y') AS partition_0, strftime(day, '%m') AS partition_1,
+       strftime(day, '%d') AS partition_2
+FROM summary
+"""

@@ -8,10 +8,10 @@ One run of the job, for one batch of landed payloads:
    batch once (several outputs depend on it);
 3. insert new countries, locations, plants and botanists, in that order,
    each step seeing the earlier inserts;
-4. resolve botanist ids, parse times, give new fact ids above the stored
-   maximum and write the batch's readings, replacing that batch's partition
-   only, so a replayed batch adds nothing;
-5. record the payload rows handled and report the rows added per table.
+4. resolve botanist ids, parse times and add the batch's readings to the fact
+   table with new ids; nothing that is stored already is read or written;
+5. record the payload rows handled and report the rows added per table.  A
+   batch with that record is complete, and running it again adds nothing.
 
 The flat batch and the staged new members live under a fresh run folder on
 the shared folder, so a lost executor only recomputes tasks, never changes ids.
@@ -29,25 +29,23 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sapwood import schemas
 from sapwood.operators import dimensions as dims
 from sapwood.operators import payloads as pl
-from sapwood.operators.ranking import global_position
 from sapwood.plans.payloads import NEW_MEMBERS_SQL, count_rows, read_payloads
 from sapwood.session import new_run_dir
-from sapwood.sources import store
-from sapwood.sources.tables import read_store
-
-READING_COLUMNS = [f.name for f in schemas.READINGS.fields]
+from sapwood.sources import facts, store
+from sapwood.sources.files import exists
+from sapwood.sources.tables import read_table
 
 LOADED_SCHEMA = StructType([schemas.PAYLOADS["run_at"], StructField("payload", LongType())])
 
 
 @dataclass
 class IngestReport:
-    """What one ingest run added, per table, and where its outputs are."""
+    """What one ingest run added: rows per table, and the readings themselves."""
 
     batch: str
+    readings: DataFrame
     rows_added: dict[str, int] = field(default_factory=dict)
     quarantined: int = 0
-    readings_path: str = ""
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -78,37 +76,29 @@ def within_runs(payloads: DataFrame) -> Column:
 
 def sync_new_members(flat: DataFrame, root: str, run_dir: str) -> dict[str, DataFrame]:
     """Stage and insert the batch's new dimension members; return the staged rows per table."""
-    spark = flat.sparkSession
-    s = read_store(spark, root)
+    countries, locations, plants, botanists = (read_table(flat.sparkSession, root, name) for name in store.DIMENSIONS)
     added: dict[str, DataFrame] = {}
-    added["countries"] = _stage(dims.new_countries(flat, s.countries), f"{run_dir}/new/countries")
-    added["locations"] = _stage(dims.new_locations(flat, s.locations, s.countries, added["countries"]),
+    added["countries"] = _stage(dims.new_countries(flat, countries), f"{run_dir}/new/countries")
+    added["locations"] = _stage(dims.new_locations(flat, locations, countries, added["countries"]),
                                 f"{run_dir}/new/locations")
-    added["plants"] = _stage(dims.new_plants(flat, s.plants, s.locations, added["locations"]),
+    added["plants"] = _stage(dims.new_plants(flat, plants, locations, added["locations"]),
                              f"{run_dir}/new/plants")
-    added["botanists"] = _stage(dims.new_botanists(flat, s.botanists), f"{run_dir}/new/botanists")
+    added["botanists"] = _stage(dims.new_botanists(flat, botanists), f"{run_dir}/new/botanists")
     for name in store.DIMENSIONS:
         store.append_rows(added[name], root, name)
     return added
 
 
-def new_readings(flat: DataFrame, botanists: DataFrame, stored_readings: DataFrame) -> DataFrame:
-    """Fact rows for a flat batch: botanist resolved, times parsed, new ids above the stored maximum."""
-    rows = dims.resolve_botanists(pl.with_parsed_times(flat), botanists)
-    base = F.coalesce(stored_readings.agg(F.max("id")).scalar(), F.lit(0)).cast("long")
-    ranked = global_position(rows, "requested_id", ["run_at", "fetched_at"], name="_position")
-    return ranked.withColumn("id", base + F.col("_position")).select(*READING_COLUMNS)
-
-
 def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str | None = None,
            start_id: int = pl.START_ID, misses: int = pl.MISS_LIMIT) -> IngestReport:
     """Load one batch of landed payloads into the store at ``root``."""
     batch = batch or batch_id_for(payloads)
+    if exists(spark, f"{store.table_dir(root, 'ingested_payloads')}/{store.BATCH}={batch}"):
+        return IngestReport(batch, spark.createDataFrame([], schemas.READINGS),
+                            dict.fromkeys((*store.DIMENSIONS, "readings"), 0))
     run_dir = new_run_dir(spark, f"ingest-{batch}")
-    report = IngestReport(batch=batch)
-
     loaded = (store.read_batches(spark, root, "ingested_payloads", LOADED_SCHEMA)
-              .filter((F.col(store.BATCH) != batch) & within_runs(payloads)).select("run_at", "payload"))
+              .filter(within_runs(payloads)).select("run_at", "payload"))
 
     def not_loaded(rows: DataFrame) -> DataFrame:
         named = rows.withColumn("payload", F.xxhash64("run_at", "requested_id", "fetched_at", "body"))
@@ -120,43 +110,37 @@ def ingest(spark: SparkSession, root: str, payloads: DataFrame, *, batch: str |
     flat = _stage(pl.flatten_payloads(hits), f"{run_dir}/flat")
 
     added = sync_new_members(flat, root, run_dir)
-    s = read_store(spark, root)
-    others = (store.read_batches(spark, root, "readings", schemas.READINGS)
-              .filter(F.col(store.BATCH) != batch))
-    readings = _stage(new_readings(flat, s.botanists, others), f"{run_dir}/readings")
-    store.write_batch(readings, root, "readings", batch)
+    resolved = dims.resolve_botanists(pl.with_parsed_times(flat), read_table(spark, root, "botanists"))
+    readings = facts.append(spark, root, resolved, batch)
     done = hits.select("run_at", "payload").union(rejected.select("run_at", "payload"))
     store.write_batch(done, root, "ingested_payloads", batch)
 
-    report.rows_added = {name: added[name].count() for name in store.DIMENSIONS}
+    report = IngestReport(batch, readings, {name: added[name].count() for name in store.DIMENSIONS}, rejected.count())
     report.rows_added["readings"] = readings.count()
-    report.quarantined = rejected.count()
-    report.readings_path = f"{run_dir}/readings"
     return report
 
 
-def _working_store(spark: SparkSession, source_root: str, with_readings: bool = True) -> str:
+def working_store(spark: SparkSession, source_root: str, with_readings: bool = True) -> str:
+    """A new store on top of the tables under ``source_root``, without an archive."""
     root = new_run_dir(spark, "store")
     store.create_store(spark, source_root, root, with_archive=False, with_readings=with_readings)
     return root
 
 
 def ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the landed payloads under ``root`` into a working copy of its store.
+    """Ingest the landed payloads under ``root`` into a store on top of its tables.
 
     Returns the fact rows the run appended.
     """
-    work = _working_store(spark, root)
-    report = ingest(spark, work, read_payloads(spark, root))
-    return spark.read.schema(schemas.READINGS).parquet(report.readings_path)
+    return ingest(spark, working_store(spark, root), read_payloads(spark, root)).readings
 
 
 def sync_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Insert the scanned hits' new dimension members into a working copy of the store.
+    """Insert the scanned hits' new dimension members into a store on top of its tables.
 
     Returns one row per dimension with the number of rows it gained.
     """
-    work = _working_store(spark, root, with_readings=False)
+    work = working_store(spark, root, with_readings=False)
     run_dir = new_run_dir(spark, "sync")
     flat = _stage(pl.flatten_payloads(pl.scanned_hits(read_payloads(spark, root))), f"{run_dir}/flat")
     added = sync_new_members(flat, work, run_dir)
@@ -174,7 +158,7 @@ UNION ALL SELECT 'plants', CAST(count(*) AS BIGINT) FROM np
 UNION ALL SELECT 'botanists', CAST(count(*) AS BIGINT) FROM nb
 """
 
-INGEST_JOB_SQL = NEW_MEMBERS_SQL + """,
+RESOLVED_SQL = NEW_MEMBERS_SQL + """,
 every_botanist AS (
     SELECT botanist_id, botanist_name FROM botanists
     UNION ALL SELECT botanist_id, botanist_name FROM nb
@@ -185,9 +169,11 @@ resolved AS (
     JOIN names n ON s.botanist_name IS NOT DISTINCT FROM n.botanist_name
     WHERE s.plant_id IS NOT NULL
 )
-SELECT CAST((SELECT coalesce(max(id), 0) FROM readings)
-            + row_number() OVER (ORDER BY requested_id, run_at, fetched_at) AS BIGINT) AS id,
-       plant_id, recording_ts AS recording_taken, moisture, temperature,
+"""
+
+# Any new and unused ids will do, so they are not part of the result.
+INGEST_JOB_SQL = RESOLVED_SQL + """
+SELECT plant_id, recording_ts AS recording_taken, moisture, temperature,
        watered_ts AS last_watered, botanist_id
 FROM resolved
 """

@@ -10,11 +10,10 @@ functions run on a one-minute trigger over folders where files keep landing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sapwood import schemas
 from sapwood.session import new_run_dir
-from sapwood.sources import store
+from sapwood.sources import facts, store
 from sapwood.sources.tables import read_table, table_path
 from sapwood.streaming import ingest as stream_ingest_mod
 from sapwood.streaming import status, summary
@@ -73,7 +72,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed payloads under ``root`` into a working copy of its store.
+    """Stream the landed payloads under ``root`` into a store on top of its tables.
 
     Returns the readings the stream appended.
     """
@@ -82,8 +81,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     payloads = read_stream(spark, root, "plant_payloads", schemas.PAYLOADS)
     stream_ingest_mod.start_stream_ingest(payloads, work, f"{run}/landed", f"{run}/checkpoint")
-    batches = store.read_batches(spark, work, "readings", schemas.READINGS)
-    return batches.filter(F.col(store.BATCH) != "initial").select(*schemas.READINGS.fieldNames())
+    return facts.frame(spark, [part for part in facts.current(spark, work).parts if part.batch != "initial"])
 
 
 _LATEST_PER_PLANT_SQL = """

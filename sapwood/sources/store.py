@@ -3,8 +3,7 @@
 Layout under ``root``:
 
 * ``countries``, ``locations``, ``plants``, ``botanists``: Parquet, insert-only;
-* ``readings/ingest_batch=<id>``: the fact table, one partition per ingest
-  batch, so a replayed batch overwrites exactly its own rows;
+* ``readings``: the fact table, in versions over folders by batch and day (see ``sources.facts``);
 * ``ingested_payloads/ingest_batch=<id>``: run and hash of each payload row a batch handled;
 * ``quarantine/ingest_batch=<id>``: rejected payloads with their reason;
 * ``daily_summaries``: the archive (see ``sources.archive``).
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sapwood import schemas
+from sapwood.sources import facts
 from sapwood.sources.archive import read_archive, write_archive
-from sapwood.sources.tables import read_table
+from sapwood.sources.tables import read_table, table_path
 
 DIMENSIONS = ("countries", "locations", "plants", "botanists")
 BATCH = "ingest_batch"
@@ -62,23 +62,15 @@ def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame
 
 def create_store(spark: SparkSession, source_root: str, root: str,
                  with_archive: bool = True, with_readings: bool = True) -> None:
-    """Fill a new store at ``root`` from the tables under ``source_root``.
+    """Start a new store at ``root`` on top of the tables under ``source_root``.
 
-    The fact table becomes ingest batch ``initial``; without ``with_readings``
-    (for work that only touches the dimensions) the store starts with an
-    empty fact table instead of a copy.
+    Dimensions and archive are copied.  The fact table is adopted where it lies and never written
+    to; without ``with_readings`` (for work that only touches the dimensions) it starts empty.
     """
     for name in DIMENSIONS:
         conform(read_table(spark, source_root, name), name).write.mode("errorifexists").parquet(
             table_dir(root, name))
-    readings = (read_table(spark, source_root, "readings") if with_readings
-                else spark.createDataFrame([], schemas.READINGS))
-    write_batch(readings, root, "readings", "initial")
+    facts.adopt(spark, root, table_path(spark, source_root, "readings") if with_readings else None)
     if with_archive:
         archive = read_archive(spark, table_dir(source_root, "daily_summaries"))
         write_archive(archive, table_dir(root, "daily_summaries"))
-
-
-def read_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table of a store, with the declared columns only."""
-    return read_table(spark, root, "readings")

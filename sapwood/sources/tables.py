@@ -1,8 +1,10 @@
 """Read and write the stored tables as Parquet under a table folder.
 
 A table folder holds one entry per table, either ``<name>.parquet`` (a file or
-a folder of part files) or a plain ``<name>`` folder.  Reads apply the declared
-schema, so a drifted file fails loudly instead of changing types downstream.
+a folder of part files) or a plain ``<name>`` folder.  In a store that jobs write
+to, the readings are the newest version of its fact table (see ``sources.facts``).
+Reads apply the declared schema, so a drifted file fails loudly instead of
+changing types downstream.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sapwood import schemas
+from sapwood.sources import facts
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -31,15 +34,25 @@ def read_table(spark: SparkSession, root: str, name: str,
     declared = schema or schemas.STORED_TABLES.get(name)
     if declared is None:
         return spark.read.parquet(table_path(spark, root, name))
-    # Partition columns of the stored layout (such as the ingest batch) are not
-    # part of the table's declared columns.
-    df = spark.read.schema(declared).parquet(table_path(spark, root, name))
-    return df.select(*declared.fieldNames())
+    version = _fact_version(spark, root) if name == "readings" and schema is None else None
+    if version:
+        return facts.frame(spark, version.parts)
+    return spark.read.schema(declared).parquet(table_path(spark, root, name)).select(*declared.fieldNames())
+
+
+def _fact_version(spark: SparkSession, root: str) -> facts.Version | None:
+    path = table_path(spark, root, "readings")
+    return None if path.endswith(".parquet") else facts.current(spark, root)
 
 
 def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
     """The schema each stored table really has, before the declared one is imposed on reads."""
-    return {name: spark.read.parquet(table_path(spark, root, name)).schema for name in schemas.STORED_TABLES}
+    paths = {name: table_path(spark, root, name) for name in schemas.STORED_TABLES}
+    version = _fact_version(spark, root)
+    if version and version.parts:
+        paths["readings"] = version.parts[-1].path
+    return {name: schemas.READINGS if name == "readings" and version and not version.parts
+            else spark.read.parquet(path).schema for name, path in paths.items()}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -12,6 +12,8 @@ earlier piece has loaded stays right, and the last piece completes the run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,12 @@ def start_stream_ingest(payloads: DataFrame, root: str, staging: str, checkpoint
                         trigger_now: bool = True, every: str = "1 minute"):
     """Run the streaming ingest of landed payloads into the store at ``root``."""
     rows = f"{staging}/rows"
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]  # batches of another stream are not this one's
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folders = _stage_rows(batch, rows, batch_id)
         if folders:
-            ingest(batch.sparkSession, root, _landed_runs(batch, rows, folders), batch=f"stream-{batch_id}")
+            ingest(batch.sparkSession, root, _landed_runs(batch, rows, folders), batch=f"stream-{stream}-{batch_id}")
 
     writer = payloads.writeStream.foreachBatch(process)
     if not trigger_now:

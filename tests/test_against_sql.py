@@ -66,6 +66,7 @@ CASES = [
     ("ingest", "ingest_job"),
     ("archive", "archive_job"),
     ("archive", "purge_archived"),
+    ("archive", "store_cycle"),
     ("streams", "stream_latest_status"),
     ("streams", "stream_moisture_alerts"),
     ("streams", "stream_today_statistics"),
@@ -76,6 +77,8 @@ def _check(spark, root, module, name):
     mod = importlib.import_module(f"sapwood.plans.{module}")
     sql = getattr(mod, f"{name.upper()}_SQL")
     df = getattr(mod, name)(spark, root)
+    if name == "ingest_job":  # its ids are free: tests/test_jobs.py checks them
+        df = df.drop("id")
     assert_same_rows(df, duckdb_rows(sql, root), tol=1e-6)
 
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from sapwood import schemas
 from sapwood.plans import archive as archive_plan
 from sapwood.plans import ingest as ingest_plan
 from sapwood.plans.payloads import read_payloads
 from sapwood.session import new_run_dir
-from sapwood.sources import store
+from sapwood.sources import facts, store
+from sapwood.sources.files import child_names
 from sapwood.sources.tables import read_table
 
+AS_OF = dt.date(2026, 3, 5)
+
 
 @pytest.fixture()
 def work_store(spark, tiny):
@@ -47,7 +50,7 @@ def test_runs_already_loaded_by_another_batch_are_skipped(spark, tiny, work_stor
 def test_ingest_ids_are_unique_and_above_the_stored_maximum(spark, tiny, work_store):
     stored_max = read_table(spark, tiny, "readings").agg(F.max("id")).first()[0]
     report = ingest_plan.ingest(spark, work_store, read_payloads(spark, tiny))
-    added = spark.read.schema(schemas.READINGS).parquet(report.readings_path)
+    added = report.readings
     assert added.filter(F.col("id") <= stored_max).count() == 0
     assert added.select("id").distinct().count() == added.count()
     all_ids = read_table(spark, work_store, "readings")
@@ -77,51 +80,112 @@ def test_null_country_is_one_member_and_is_not_added_twice(spark, tiny, work_sto
     assert countries.filter(F.col("country").isNull()).count() <= 1
 
 
-def test_archive_writes_open_days_then_purges_exactly_them(spark, work_store):
-    as_of = dt.date(2026, 3, 5)
-    readings = store.read_readings(spark, work_store)
-    out = new_run_dir(spark, "test-purged")
-    report = archive_plan.archive(spark, work_store, as_of, out)
-    assert report.days and report.rows_written > 0
-    kept = spark.read.parquet(out)
-    assert kept.count() + report.readings_deleted == readings.count()
+def held(spark, root):
+    return read_table(spark, root, "readings")
+
+
+def test_archive_writes_open_days_then_purges_exactly_them(spark, tiny, work_store):
+    before = read_table(spark, tiny, "readings")
+    report = archive_plan.archive(spark, work_store, AS_OF)
+    kept = held(spark, work_store)
+    assert report.days and kept.count() + report.readings_deleted == before.count()
     days = {dt.date.fromisoformat(d) for d in report.days}
-    on_days = kept.filter(F.to_date("recording_taken").isin(list(days))).count()
-    assert on_days == 0
-    assert kept.filter(F.col("recording_taken").isNull()).count() == \
-        readings.filter(F.col("recording_taken").isNull()).count()
-    assert kept.filter(F.col("recording_taken") >= F.lit("2026-03-05").cast("timestamp_ntz")).count() == \
-        readings.filter(F.col("recording_taken") >= F.lit("2026-03-05").cast("timestamp_ntz")).count()
+    assert kept.filter(F.to_date("recording_taken").isin(list(days))).count() == 0
+    for rest in (F.col("recording_taken").isNull(), F.col("recording_taken") >= F.lit("2026-03-05").cast("timestamp_ntz")):
+        assert kept.filter(rest).count() == before.filter(rest).count()
     for location in report.locations:
         assert spark.read.option("header", "true").csv(location).count() > 0
 
-    again = archive_plan.archive(spark, work_store, as_of, new_run_dir(spark, "test-purged"))
+    again = archive_plan.archive(spark, work_store, AS_OF)
     assert again.days == [] and again.readings_deleted == 0
+    assert held(spark, work_store).count() == kept.count()
 
 
 def test_readings_that_land_during_the_archive_job_are_kept(spark, work_store, monkeypatch):
-    old = store.read_readings(spark, work_store).filter("recording_taken < '2026-03-05'").head(3)
-    late = spark.createDataFrame(old, schemas.READINGS)
+    late = held(spark, work_store).filter("recording_taken < '2026-03-05'").limit(3)
     write = archive_plan.write_archive
 
     def write_while_readings_land(*args, **kwargs):
         write(*args, **kwargs)
-        store.write_batch(late, work_store, "readings", "late")
+        facts.append(spark, work_store, late, "late")
 
     monkeypatch.setattr(archive_plan, "write_archive", write_while_readings_land)
-    out = new_run_dir(spark, "test-purged")
-    archive_plan.archive(spark, work_store, dt.date(2026, 3, 5), out)
-    kept = spark.read.parquet(out)
-    assert kept.filter(F.col(store.BATCH) == "late").count() == late.count() == 3
+    archive_plan.archive(spark, work_store, AS_OF)
+    parts = [part for part in facts.current(spark, work_store).parts if part.batch == "late"]
+    assert facts.frame(spark, parts).count() == 3
 
 
-def test_failed_archive_write_purges_nothing(spark, work_store, monkeypatch):
+@pytest.mark.parametrize("after_write", [False, True])
+def test_next_run_completes_a_purge_that_broke_off(spark, work_store, monkeypatch, after_write):
+    before = held(spark, work_store).count()
+
     def broken(*args, **kwargs):
-        raise OSError("archive storage unavailable")
-
-    monkeypatch.setattr(archive_plan, "write_archive", broken)
-    out = new_run_dir(spark, "test-purged")
-    with pytest.raises(OSError):
-        archive_plan.archive(spark, work_store, dt.date(2026, 3, 5), out)
-    from sapwood.streaming.sinks import path_exists
-    assert not path_exists(spark, out)
+        raise OSError("storage unavailable")
+
+    with monkeypatch.context() as broke:
+        if after_write:
+            broke.setattr(facts, "finish_purge", broken)
+        else:
+            broke.setattr(archive_plan, "write_archive", broken)
+        with pytest.raises(OSError):
+            archive_plan.archive(spark, work_store, AS_OF)
+    assert held(spark, work_store).count() == before
+    if after_write:  # the summaries are in the archive and must not be written again
+        monkeypatch.setattr(archive_plan, "write_archive", broken)
+    report = archive_plan.archive(spark, work_store, AS_OF)
+    assert report.days and report.readings_deleted > 0
+    assert held(spark, work_store).count() == before - report.readings_deleted
+
+
+def test_no_id_is_given_twice_across_a_purge(spark, tiny, work_store):
+    payloads = read_payloads(spark, tiny)
+    middle = payloads.agg(F.expr("percentile_approx(run_at, 0.5)")).first()[0]
+    given = [held(spark, work_store).select("id")]
+    for part in (F.col("run_at") < middle, F.col("run_at") >= middle):
+        given.append(ingest_plan.ingest(spark, work_store, payloads.where(part)).readings.select("id"))
+        archive_plan.archive(spark, work_store, dt.date(2026, 3, 7))
+    first, second, third = given
+    everything = first.union(second).union(third)
+    assert second.count() and third.count() and everything.distinct().count() == everything.count()
+    assert second.agg(F.min("id")).first()[0] > first.agg(F.max("id")).first()[0]
+
+
+def test_store_cycle_loses_no_reading(spark, tiny):
+    work = ingest_plan.working_store(spark, tiny)
+    start, payloads, added, purged = held(spark, work).count(), read_payloads(spark, tiny), 0, 0
+    for part, as_of in (("run_at < '2026-03-05'", AS_OF), ("run_at >= '2026-03-05'", dt.date(2026, 3, 6))):
+        added += ingest_plan.ingest(spark, work, payloads.where(part)).rows_added["readings"]
+        purged += archive_plan.archive(spark, work, as_of).readings_deleted
+    assert added and purged and start + added == purged + held(spark, work).count()
+    assert archive_plan.archive(spark, work, dt.date(2026, 3, 6)).days == []
+
+
+def test_ingest_and_purge_write_only_their_own_readings(spark, tiny, work_store):
+    ingest_plan.ingest(spark, work_store, read_payloads(spark, tiny))
+    archive_plan.archive(spark, work_store, dt.date(2026, 3, 6))
+    folders = [name for name in child_names(spark, store.table_dir(work_store, "readings")) if name != "_versions"]
+    assert len(folders) == 1  # the ingest's
+    adopted, = (part for part in facts.current(spark, work_store).parts if part.batch == "initial")
+    assert adopted.path.startswith(tiny) and adopted.dropped
+
+
+def test_two_writers_of_one_version_both_take_effect(spark, work_store):
+    calls = []
+
+    def change(version):
+        if not calls:  # another writer is faster than the first attempt
+            calls.append(facts.commit(spark, work_store, lambda v: replace(v, next_id=v.next_id + 5)))
+        return replace(version, next_id=version.next_id + 7)
+
+    start = facts.current(spark, work_store)
+    after = facts.commit(spark, work_store, change)
+    assert (after.number, after.next_id) == (start.number + 2, start.next_id + 12)
+
+
+def test_days_are_read_from_their_own_folders(spark, tiny, work_store):
+    report = ingest_plan.ingest(spark, work_store, read_payloads(spark, tiny))
+    parts = [part for part in facts.current(spark, work_store).parts if part.batch == report.batch]
+    day = max(part.day for part in parts if part.day != facts.NO_DAY)
+    rows = facts.frame(spark, parts, [day])
+    assert rows.count() == report.readings.where(F.to_date("recording_taken") == day).count() > 0
+    assert all(f"day={day}" in file for file in rows.inputFiles())

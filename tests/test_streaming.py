@@ -12,7 +12,7 @@ from sapwood.operators.live import latest_rows
 from sapwood.plans.payloads import read_payloads
 from sapwood.plans.ingest import ingest
 from sapwood.session import new_run_dir
-from sapwood.sources import store
+from sapwood.sources import facts, store
 from sapwood.sources.tables import read_table
 from sapwood.streaming import ingest as stream_ingest
 from sapwood.streaming import status, summary
@@ -203,11 +203,9 @@ def assert_streamed_like_one_batch(spark, tiny, root, payloads):
     report = ingest(spark, batch_root, payloads)
     botanists = {at: read_table(spark, at, "botanists").select("botanist_id", "botanist_name")
                  for at in (root, batch_root)}
-    streamed = (store.read_batches(spark, root, "readings", schemas.READINGS)
-                .filter(F.col(store.BATCH) != "initial").drop(store.BATCH))
-    batch = spark.read.schema(schemas.READINGS).parquet(report.readings_path)
+    streamed = facts.frame(spark, [part for part in facts.current(spark, root).parts if part.batch != "initial"])
     got, expected = (rows.join(botanists[at], "botanist_id").drop("id", "botanist_id").collect()
-                     for rows, at in ((streamed, root), (batch, batch_root)))
+                     for rows, at in ((streamed, root), (report.readings, batch_root)))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     ids = read_table(spark, root, "readings").select("id")
     assert ids.distinct().count() == ids.count()
