@@ -37,14 +37,16 @@ def _bare(body: Column) -> Column:
 def body_keys(body: Column) -> Column:
     """Map of top-level key to raw value text; null when the body is not one JSON object.
 
-    Reading the text as the only element of a list makes anything after the object an error.
+    The text is read as the first element of a list that ends with the text's own hash.  Anything
+    after the object then makes the list longer, shorter or an error.
     Infinite numbers, which the parser takes along with NaN, are refused outside strings.
     """
     text = _bare(body)
     infinite = text.rlike(_INFINITE) & F.regexp_replace(text, _STRING, "").rlike(_INFINITE)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
-    return F.when(text.startswith("{") & ~infinite,
-                  _once(listed, lambda found: F.when(F.size(found) == 1, found[0])))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", JSON_OPTIONS)
+    whole = _once(listed, lambda found: F.when((F.size(found) == 2) & (F.element_at(found[1], "end") == mark), found[0]))
+    return F.when(text.startswith("{") & ~infinite, whole)
 
 
 # An empty JSON array, with JSON white space inside the brackets.

@@ -9,12 +9,14 @@ so day filters prune whole partitions when the archive is read from files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sapwood.functions.health import CRITICAL_BELOW
 from sapwood.operators.ranking import global_position
+from sapwood.operators.summary import daily_summary
 from sapwood.schemas import ARCHIVE_PARTITIONS, SUMMARY
 
 # The first archived day; earlier days are never offered.
@@ -22,6 +24,7 @@ FIRST_ARCHIVE_DAY = dt.date(2026, 1, 28)
 TREND_FLOOR = "2026-01-28"
 DEFAULT_TREND_DAYS = 30
 MAX_TREND_DAYS = 90
+MAX_HISTORY_DAYS = 30
 
 SUMMARY_COLUMNS = [f.name for f in SUMMARY.fields]
 
@@ -144,3 +147,30 @@ def outlier_leaderboard(archive: DataFrame, top: int = 20) -> DataFrame:
     leaders = totals.orderBy(*order).limit(top)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
                           *keys, "total_temp_outliers", "total_moisture_outliers", "days_recorded")
+
+
+def plant_history(archive: DataFrame, readings: Callable[[list[dt.date]], DataFrame], plants: DataFrame,
+                  as_of: dt.date, days: int = 7) -> DataFrame:
+    """Each plant's daily averages over the ``days`` days up to ``as_of``, from wherever each day is held.
+
+    A day with any archived row comes from the archive, every other one from the readings that
+    ``readings(days)`` gives for it.  The archive is read for the days asked for only, and readings
+    only for those it lacks.  Days and plants without a summary give no row.
+    """
+    if not 1 <= days <= MAX_HISTORY_DAYS:
+        raise ValueError(f"days must be from 1 to {MAX_HISTORY_DAYS}, not {days}")
+    wanted = [as_of - dt.timedelta(days=n) for n in range(days)]
+    p0, p1, p2 = (F.col(c) for c in ARCHIVE_PARTITIONS)
+    months = {(f"{day.year:04d}", f"{day.month:02d}") for day in wanted}
+    inside = F.lit(False)
+    for year, month in sorted(months):
+        in_month = [f"{day.day:02d}" for day in wanted if (f"{day.year:04d}", f"{day.month:02d}") == (year, month)]
+        inside |= (p0 == year) & (p1 == month) & p2.isin(in_month)
+    held = archive.where(inside).withColumn("day", partition_date())
+    archived = {row["day"] for row in held.select("day").distinct().collect()}  # at most ``days`` values
+    columns = ("plant_id", "day", "common_name", "avg_temperature", "avg_moisture")
+    series = held.distinct().select(*columns, F.lit("archive").alias("source"))
+    live = [day for day in wanted if day not in archived]
+    if not live:
+        return series
+    return series.unionByName(daily_summary(readings(live), plants).select(*columns, F.lit("live").alias("source")))

@@ -15,6 +15,7 @@ purges nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ AS_OF = dt.date(2026, 3, 5)
 ARCHIVE_COLUMNS = [f.name for f in schemas.ARCHIVE.fields]
 
 
+Rule = Callable[[DataFrame, DataFrame], DataFrame]
+
+
 @dataclass
 class ArchiveReport:
     """Outcome of one archive run."""
@@ -127,6 +131,47 @@ def store_cycle(spark: SparkSession, root: str, midnight: dt.date = AS_OF) -> Da
     return read_archive(spark, store.table_dir(work, "daily_summaries")).select(*ARCHIVE_COLUMNS)
 
 
+@dataclass
+class BackfillReport:
+    """Days that a rebuild replaced in the archive, and those it added."""
+
+    replaced: list[str]
+    added: list[str]
+
+
+def backfill(spark: SparkSession, readings: DataFrame, plants: DataFrame, archive_root: str,
+             first_day: dt.date, last_day: dt.date, rule: Rule = daily_summary, fmt: str = "csv") -> BackfillReport:
+    """Rebuild the archived days from ``first_day`` to ``last_day`` from ``readings``.
+
+    ``rule`` makes daily summaries of readings and plants, for example ``daily_summary`` with
+    another ``factor``.  A day that gets rows has its whole partition replaced; all others keep
+    theirs.  The new rows are complete before the archive is touched, so a rebuild that fails leaves
+    the old ones, and running it again changes nothing.
+    """
+    end = last_day + dt.timedelta(days=1)
+    inside = readings.where((F.col("recording_taken") >= F.lit(first_day.isoformat()).cast("timestamp_ntz"))
+                            & (F.col("recording_taken") < F.lit(end.isoformat()).cast("timestamp_ntz")))
+    staged = new_run_dir(spark, "rebuilt")
+    rule(inside, plants).write.parquet(staged)
+    rebuilt = spark.read.parquet(staged)
+    days = {row["day"] for row in rebuilt.select("day").distinct().collect()}  # at most the days asked for
+    held = {row["day"] for row in archived_days(read_archive(spark, archive_root))
+            .where(F.col("day").between(F.lit(first_day), F.lit(last_day))).collect()}
+    if days:
+        write_archive(with_partitions(rebuilt), archive_root, fmt)
+    return BackfillReport(sorted(map(str, days & held)), sorted(map(str, days - held)))
+
+
+def archive_backfill(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 2, 20),
+                     last_day: dt.date = dt.date(2026, 2, 28), rule: Rule = daily_summary) -> DataFrame:
+    """Rebuild days in a copy of the archive under ``root`` from the retained readings; return all of it."""
+    archive_root = f"{new_run_dir(spark, 'archive')}/daily_summaries"
+    write_archive(read_archive(spark, f"{root.rstrip('/')}/daily_summaries"), archive_root)
+    retained = read_table(spark, root, "retained_readings", schemas.READINGS)
+    backfill(spark, retained, read_table(spark, root, "plants"), archive_root, first_day, last_day, rule)
+    return read_archive(spark, archive_root).select(*ARCHIVE_COLUMNS).distinct()
+
+
 _DAYS_SQL = """
 WITH archived AS (
     SELECT DISTINCT try_cast(strptime(partition_0 || '-' || partition_1 || '-' || partition_2,
@@ -180,3 +225,23 @@ SELECT plant_id, common_name, scientific_name, avg_temperature, avg_moisture,
        strftime(day, '%d') AS partition_2
 FROM summary
 """
+
+ARCHIVE_BACKFILL_SQL = """
+WITH readings AS (
+    SELECT * FROM retained_readings
+    WHERE recording_taken >= TIMESTAMP '2026-02-20' AND recording_taken < TIMESTAMP '2026-03-01'
+),
+summary AS (""" + DAILY_SUMMARY_SQL + """),
+rebuilt AS (
+    SELECT plant_id, common_name, scientific_name, avg_temperature, avg_moisture,
+           temperature_outliers, moisture_outliers,
+           strftime(day, '%Y') AS partition_0, strftime(day, '%m') AS partition_1,
+           strftime(day, '%d') AS partition_2
+    FROM summary
+)
+SELECT * FROM rebuilt
+UNION
+SELECT * FROM daily_summaries d
+WHERE NOT EXISTS (SELECT 1 FROM rebuilt r WHERE (r.partition_0, r.partition_1, r.partition_2)
+                                                = (d.partition_0, d.partition_1, d.partition_2))
+"""

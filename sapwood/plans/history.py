@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sapwood.operators import history
+from sapwood.plans.cleaning import DAILY_SUMMARY_SQL
 from sapwood.sources.archive import read_archive
+from sapwood.sources.tables import read_readings, read_table
 
 AS_OF = dt.date(2026, 3, 2)
 
@@ -143,3 +145,22 @@ def period_metrics(spark: SparkSession, root: str, floor: str = history.TREND_FL
 def outlier_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The twenty plants with the most archived outliers."""
     return history.outlier_leaderboard(_archive(spark, root))
+
+
+def plant_history(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 4), days: int = 7) -> DataFrame:
+    """Each plant's daily averages over the last days, archived or not, in one series."""
+    return history.plant_history(_archive(spark, root), lambda live: read_readings(spark, root, live),
+                                 read_table(spark, root, "plants"), as_of, days)
+
+
+PLANT_HISTORY_SQL = """
+WITH held AS (
+    SELECT DISTINCT *, CAST(partition_0 || '-' || partition_1 || '-' || partition_2 AS DATE) AS day FROM daily_summaries
+    WHERE partition_0 || '-' || partition_1 || '-' || partition_2 BETWEEN '2026-02-26' AND '2026-03-04'
+),
+summary AS (""" + DAILY_SUMMARY_SQL + """)
+SELECT plant_id, day, common_name, avg_temperature, avg_moisture, 'archive' AS source FROM held
+UNION ALL
+SELECT plant_id, day, common_name, avg_temperature, avg_moisture, 'live' FROM summary
+WHERE day BETWEEN DATE '2026-02-26' AND DATE '2026-03-04' AND day NOT IN (SELECT day FROM held)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sapwood import schemas
 from sapwood.operators import dimensions as dims
 from sapwood.operators import payloads as pl
+from sapwood.session import new_run_dir
 from sapwood.sources.tables import read_store, read_table
 
 
@@ -207,10 +208,18 @@ NEW_PLANTS_SQL = NEW_MEMBERS_SQL + "SELECT * FROM np"
 NEW_BOTANISTS_SQL = NEW_MEMBERS_SQL + "SELECT * FROM nb"
 
 
+def validate(payloads: DataFrame, quarantine: str) -> DataFrame:
+    """Classify payloads and write the rejected ones, with body and reason, to a new table ``quarantine``."""
+    pl.rejected_payloads(payloads).write.parquet(quarantine)
+    return pl.payload_validation(payloads)
+
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct landed payload classified as ok, error, empty or malformed."""
-    return pl.payload_validation(read_payloads(spark, root))
+    """Every distinct landed payload classified as ok, error, empty or malformed.
+
+    Rejected payloads are written to a new quarantine folder under the shared folder.
+    """
+    return validate(read_payloads(spark, root), new_run_dir(spark, "quarantine"))
 
 
 def reject_error_payloads(spark: SparkSession, root: str) -> DataFrame:

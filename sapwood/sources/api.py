@@ -18,14 +18,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from sapwood import schemas
-from sapwood.operators.payloads import payload_validation
+from sapwood.operators.payloads import scan_until_misses
 from sapwood.session import new_run_dir
 
 Transport = Callable[[int], str]
@@ -63,24 +66,71 @@ def poll(spark: SparkSession, transport: Transport, first_id: int, last_id: int,
     return ids.mapInPandas(fetch, schemas.PAYLOADS)
 
 
-def poll_until_misses(spark: SparkSession, transport: Transport, run_at: dt.datetime, *,
-                      first_id: int = 1, misses: int = 50, wave: int = 200, **options) -> DataFrame:
+def poll_waves(spark: SparkSession, answers: Callable[[int, int], DataFrame], *,
+               first_id: int = 1, misses: int = 50, wave: int = 200) -> DataFrame:
     """Landed-payload rows of one poll run whose highest plant id is not known.
 
-    Ids are asked upward in waves of ``wave``; each wave is landed before it is looked at.  The
-    run ends with the last of ``misses`` misses in a row, and answers beyond it are left out.
-    ``options`` are those of :func:`poll`.
+    ``answers(first, last)`` gives the landed-payload rows of a range of ids, all with one
+    ``run_at``; an id without a row counts as a miss.  Ids are asked upward, each once, in waves that
+    double in size, and each wave is landed before it is looked at.  The run ends with the last of
+    ``misses`` misses in a row, and answers beyond it are left out.
     """
-    landed, last_hit, begin = [], first_id - 1, first_id
-    while begin - 1 - last_hit < misses:
+    landed, begin = [], first_id
+    while True:
         landed.append(new_run_dir(spark, "poll"))
-        poll(spark, transport, begin, begin + wave - 1, run_at, **options).write.parquet(landed[-1])
-        asked = spark.read.schema(schemas.PAYLOADS).parquet(landed[-1])
-        hits = payload_validation(asked).where("status = 'ok'").select("requested_id").collect()
-        for hit in sorted(row.requested_id for row in hits):
-            if hit - last_hit > misses:
-                break
-            last_hit = hit
-        begin += wave
-    return (spark.read.schema(schemas.PAYLOADS).parquet(*landed)
-            .where(F.col("requested_id") <= last_hit + misses))
+        answers(begin, begin + wave - 1).write.parquet(landed[-1])
+        begin, wave = begin + wave, 2 * wave
+        asked = spark.read.schema(schemas.PAYLOADS).parquet(*landed)
+        last_hit = scan_until_misses(asked, first_id, misses).agg(F.max("requested_id")).first()[0] or first_id - 1
+        if begin - 1 - last_hit >= misses:
+            return asked.where(F.col("requested_id") <= last_hit + misses)
+
+
+def poll_until_misses(spark: SparkSession, transport: Transport, run_at: dt.datetime, *,
+                      first_id: int = 1, misses: int = 50, wave: int = 200, **options) -> DataFrame:
+    """:func:`poll_waves` over a transport; ``options`` are those of :func:`poll`."""
+    return poll_waves(spark, lambda first, last: poll(spark, transport, first, last, run_at, **options),
+                      first_id=first_id, misses=misses, wave=wave)
+
+
+class PlantApi(DataSource):
+    """Responses of a plant API as a table: ``spark.read.format("plant_api")``, once registered.
+
+    Options: ``url`` with ``{id}`` in place of the plant id, ``run_at`` (ISO time with a zone),
+    ``first_id`` and ``last_id`` (both asked), ``partitions`` (8) and ``timeout`` in seconds (10).
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "plant_api"
+
+    def schema(self):
+        return schemas.PAYLOADS
+
+    def reader(self, schema) -> PlantApiReader:
+        return PlantApiReader(self.options)
+
+
+class PlantApiReader(DataSourceReader):
+    """Asks a range of ids, one slice of it in each task."""
+
+    def __init__(self, options):
+        self.url, self.run_at = options["url"], dt.datetime.fromisoformat(options["run_at"])
+        self.ids = range(int(options["first_id"]), int(options["last_id"]) + 1)
+        self.slices, self.timeout = int(options.get("partitions", 8)), float(options.get("timeout", 10))
+
+    def partitions(self) -> list[InputPartition]:
+        step = max(1, -(-len(self.ids) // self.slices))
+        return [InputPartition(self.ids[i: i + step]) for i in range(0, len(self.ids), step)]
+
+    def _get(self, plant_id: int) -> str:
+        try:
+            with urllib.request.urlopen(self.url.replace("{id}", str(plant_id)), timeout=self.timeout) as answer:
+                return answer.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as answer:  # an error body is an answer too
+            return answer.read().decode("utf-8", "replace")
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        for plant_id in partition.value:
+            body = _call(self._get, plant_id, retries=2, backoff=0.5)
+            yield self.run_at, plant_id, dt.datetime.now(dt.timezone.utc), body

@@ -106,7 +106,7 @@ def adopt(spark: SparkSession, root: str, path: str | None, batch: str = "initia
     return commit(spark, root, lambda held: replace(held, next_id=last + 1, parts=(Part(path, batch, None),)))
 
 
-def _on_days(days: Iterable[str]):
+def on_days(days: Iterable[str]):
     """Whether a reading lies on one of the days, as time ranges that reach the scan."""
     ranges, held = F.lit(False), sorted(dt.date.fromisoformat(d) for d in days)
     while held:
@@ -127,8 +127,8 @@ def frame(spark: SparkSession, parts: Iterable[Part], days: Iterable[str] | None
     rows = read.parquet(*whole) if whole else spark.createDataFrame([], schemas.READINGS)
     for part in parts:
         if part.dropped:
-            rows = rows.unionByName(read.parquet(part.path).where(~F.coalesce(_on_days(part.dropped), F.lit(False))))
-    return rows if days is None else rows.where(_on_days(days))
+            rows = rows.unionByName(read.parquet(part.path).where(~F.coalesce(on_days(part.dropped), F.lit(False))))
+    return rows if days is None else rows.where(on_days(days))
 
 
 def read(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ changing types downstream.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,14 @@ def _fact_version(spark: SparkSession, root: str) -> facts.Version | None:
     return None if path.endswith(".parquet") else facts.current(spark, root)
 
 
+def read_readings(spark: SparkSession, root: str, days: Iterable[dt.date]) -> DataFrame:
+    """The readings of some days; other days' folders and row groups are skipped."""
+    wanted = [day.isoformat() for day in days]
+    version = _fact_version(spark, root)
+    return facts.frame(spark, version.parts, wanted) if version else \
+        read_table(spark, root, "readings").where(facts.on_days(wanted))
+
+
 def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
     """The schema each stored table really has, before the declared one is imposed on reads."""
     paths = {name: table_path(spark, root, name) for name in schemas.STORED_TABLES}

@@ -67,6 +67,8 @@ CASES = [
     ("archive", "archive_job"),
     ("archive", "purge_archived"),
     ("archive", "store_cycle"),
+    ("archive", "archive_backfill"),
+    ("history", "plant_history"),
     ("streams", "stream_latest_status"),
     ("streams", "stream_moisture_alerts"),
     ("streams", "stream_today_statistics"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from sapwood import schemas
+from sapwood.operators.summary import daily_summary
 from sapwood.plans import archive as archive_plan
 from sapwood.plans import ingest as ingest_plan
 from sapwood.plans.payloads import read_payloads
@@ -189,3 +192,33 @@ def test_days_are_read_from_their_own_folders(spark, tiny, work_store):
     rows = facts.frame(spark, parts, [day])
     assert rows.count() == report.readings.where(F.to_date("recording_taken") == day).count() > 0
     assert all(f"day={day}" in file for file in rows.inputFiles())
+
+
+def test_backfill_replaces_whole_days_or_nothing(spark, tiny, workdir):
+    """A made-up archive of three days; readings are retained for the first two."""
+    rows = [(p, "Fern", "", 20.0, 40.0, 0, 0, "2026", "02", day) for p in (1, 2) for day in ("20", "21", "22")]
+    archive_root, old = f"{workdir}/daily_summaries", spark.createDataFrame(rows, schemas.ARCHIVE)
+    archive_plan.write_archive(old, archive_root)
+    plants = spark.createDataFrame([(1, "", "Fern", None)], schemas.PLANTS)
+    taken = [dt.datetime(2026, 2, day, hour) for day in (19, 20) for hour in range(5)]
+    readings = spark.createDataFrame([(i, 1, at, 50.0 + i % 2, 90.0 if at.hour == 4 else 20.0 + at.hour, None, 1)
+                                      for i, at in enumerate(taken)], schemas.READINGS)
+    days = (dt.date(2026, 2, 19), dt.date(2026, 2, 21))
+
+    def failing(kept, plants):
+        return daily_summary(kept, plants).withColumn("avg_moisture", F.raise_error(F.lit("broken rule")).cast("double"))
+
+    def stored():
+        return sorted(tuple(r)[0:1] + tuple(r)[3:] for r in archive_plan.read_archive(spark, archive_root).collect())
+
+    before = stored()
+    with pytest.raises(Exception, match="broken rule"):
+        archive_plan.backfill(spark, readings, plants, archive_root, *days, rule=failing)
+    assert stored() == before
+    for _ in range(2):
+        report = archive_plan.backfill(spark, readings, plants, archive_root, *days)
+        kept = [row for row in before if row[-1] != "20"]
+        assert stored() == sorted([*kept, *[(1, 21.5, 50.5, 1, 0, "2026", "02", day) for day in ("19", "20")]])
+    assert (report.replaced, report.added) == (["2026-02-19", "2026-02-20"], [])
+    archive_plan.backfill(spark, readings, plants, archive_root, *days, rule=partial(daily_summary, factor=1e9))
+    assert [row[1] for row in stored() if row[-1] in ("19", "20")] == [35.2, 35.2]

@@ -16,6 +16,7 @@ from sapwood import schemas
 from sapwood.functions import payload
 from sapwood.operators import dimensions as dims
 from sapwood.operators import payloads as pl
+from sapwood.plans.payloads import validate
 
 RUN = dt.datetime(2026, 3, 4, 22, 0, tzinfo=dt.timezone.utc)
 
@@ -45,6 +46,8 @@ def payloads(spark, bodies, run=RUN):
     ("not json", "malformed"),
     ("[ ]", "empty"), ("[\n\t]", "empty"), ("{ }", "empty"), ("[[]]", "malformed"),
     ("[{}]", "malformed"), ("[", "malformed"),
+    ('{"plant_id": 3}]', "malformed"), ('{"plant_id": 3},{"end":"1"}]', "malformed"),
+    ('{"plant_id": 3}],[', "malformed"), ('{"plant_id": 3}, {"end": "1"}', "malformed"),
     ('{"plant_id": 3, "soil_moisture": NaN}', "ok"),
     (' {"plant_id": 3} ', "ok"), ('\n\t{"plant_id": 3}\r\n', "ok"), ("\n", "empty"), ("\n[]\n", "empty"),
     ('{"plant_id": 3} trailing', "malformed"), ('{"plant_id": 3}{"error": "x"}', "malformed"),
@@ -203,3 +206,11 @@ def test_only_finite_decimal_text_is_a_number(spark, text, number):
 def test_only_a_time_may_have_a_fraction(spark, text, time):
     row = spark.createDataFrame([(text,)], "t string").select(payload.naive_timestamp(F.col("t"))).first()
     assert row[0] == time
+
+
+def test_rejected_payloads_are_written_with_body_and_reason(spark, workdir):
+    given = payloads(spark, [(1, good(1)), (2, '{"error": "gone"}'), (3, "{")])
+    classified = validate(given, f"{workdir}/quarantine")
+    assert {r.requested_id: r.status for r in classified.collect()} == {1: "ok", 2: "error", 3: "malformed"}
+    held = spark.read.parquet(f"{workdir}/quarantine").select("requested_id", "body", "status", "reason").collect()
+    assert sorted(map(tuple, held)) == [(2, '{"error": "gone"}', "error", "gone"), (3, "{", "malformed", None)]

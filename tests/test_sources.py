@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from sapwood import schemas
 from sapwood.operators import payloads as pl
 from sapwood.sources import api
 from sapwood.sources.jdbc import append_jdbc_rows, read_jdbc_table
@@ -45,6 +46,17 @@ def test_poll_finds_the_end_of_the_ids_by_itself(spark):
     assert sorted(r.requested_id for r in rows.collect()) == list(range(1, 9))
 
 
+def test_api_table_asks_each_id_over_its_url(spark, tmp_path):
+    for plant_id in (1, 3):  # made-up responses
+        (tmp_path / f"{plant_id}.json").write_text(json.dumps({"plant_id": plant_id}))
+    spark.dataSource.register(api.PlantApi)
+    rows = (spark.read.format("plant_api").option("url", f"file://{tmp_path}/{{id}}.json").option("run_at", RUN.isoformat())
+            .options(first_id=1, last_id=4, partitions=3).load())
+    assert rows.schema == schemas.PAYLOADS and rows.rdd.getNumPartitions() == 2
+    assert [r.requested_id for r in pl.reject_error_payloads(rows).orderBy("requested_id").collect()] == [1, 3]
+    assert {r.run_at.replace(tzinfo=dt.timezone.utc) for r in rows.collect()} == {RUN}
+
+
 def test_jdbc_round_trip_with_parallel_range_reads(spark, tiny):
     url = f"jdbc:derby:memory:sapwood{uuid.uuid4().hex[:8]};create=true"
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
