@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sapwood.llm.staging import stage, table
+from sapwood.llm.staging import packed_rows, stage, table
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -173,10 +173,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` are all taken as often as the most taken of them.
     """
-    copies = (document_copies(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    copies = document_copies(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
+    return (packed_rows(docs, "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("of")))
+            .select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sapwood.llm.similar_sets import candidate_groups, prefix_sizes
-from sapwood.llm.staging import KeyFilter, components, stage, table
+from sapwood.llm.staging import KeyFilter, components, named, stage, table
 from sapwood.llm.words import SpanHasher, Texts, mix, split_words
 
 _EXTRA = 10
@@ -174,7 +174,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     dropped = near_duplicates(docs.where("doc_id is not null").dropDuplicates(["doc_id"])) \
         .where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*named(docs))
 
 
 def document_ngram_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ n-gram of a text gets a rolling hash; the characters of words inside an n-gram t
 before in the same text are counted once and set against all characters in words.  Repeated
 lines are measured likewise.  A text fails where one of these shares passes its limit.
 
-Longer n-grams have lower limits, since long exact repeats are rarer in normal prose.
+Longer n-grams have lower limits, since long exact repeats are rarer in normal prose.  One short
+line said twice is normal at any length, so every text may repeat a few words on top of the share.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from sapwood.llm.staging import table
+from sapwood.llm.staging import packed_rows, table
 from sapwood.llm.words import SpanHasher, Texts, mix, split_words
 
-# Largest share of a text's word characters inside repeated n-grams, by n-gram length.  One
-# short line said twice in a text of sixty words stays within them.
-NGRAM_LIMITS = {5: 0.25, 7: 0.22, 10: 0.20}
-LINE_LIMIT = 0.20
+# Largest share of a text's word characters inside repeated n-grams, by n-gram length, and in
+# repeated lines; and the words of usual length that may repeat besides.
+NGRAM_LIMITS = {5: 0.06, 7: 0.05, 10: 0.04}
+LINE_LIMIT = 0.05
+FREE_WORDS = 12
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -124,8 +127,7 @@ def repetition_measures(docs: DataFrame, lengths: list[int] | None = None) -> Da
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "dup_line_chars", *(f"dup_{n}gram_chars" for n in lengths)]
     kept = docs.drop(*names)
-    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}"
-                       for f in kept.schema.fields)
+    schema = StructType([*kept.schema.fields, *(StructField(name, LongType()) for name in names)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,15 +139,17 @@ def repetition_measures(docs: DataFrame, lengths: list[int] | None = None) -> Da
                     [*part.columns, *(pa.array(measured[n].astype(np.int64)) for n in names)],
                     names=[*part.schema.names, *names])
 
-    return kept.mapInArrow(measure, f"{schema}, " + ", ".join(f"{n} long" for n in names))
+    return kept.mapInArrow(measure, schema)
 
 
-def within_limits(ngram_limits: dict[int, float] | None = None, line_limit: float = LINE_LIMIT):
-    """Condition over the measures: every repeated share is at most its limit."""
+def within_limits(ngram_limits: dict[int, float] | None = None, line_limit: float = LINE_LIMIT,
+                  free_words: int = FREE_WORDS) -> Column:
+    """Condition over the measures: all that repeats is within its limit and the free words."""
     limits = NGRAM_LIMITS if ngram_limits is None else ngram_limits
-    held = F.col("dup_line_chars") <= line_limit * F.col("word_chars")
+    free = free_words / F.greatest("n_words", F.lit(1))
+    held = F.col("dup_line_chars") <= (line_limit + free) * F.col("word_chars")
     for length, limit in limits.items():
-        held &= F.col(f"dup_{length}gram_chars") <= limit * F.col("word_chars")
+        held &= F.col(f"dup_{length}gram_chars") <= (limit + free) * F.col("word_chars")
     return held
 
 
@@ -164,8 +168,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass ``judge``, with their own columns only."""
-    held = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return judge(held).where("kept").select("row.*")
+    return judge(packed_rows(docs, "text")).where("kept").select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:

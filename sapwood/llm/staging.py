@@ -25,6 +25,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def named(df: DataFrame) -> list[Column]:
+    """All columns of a table, whatever characters their names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
+def packed_rows(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns beside a struct ``row`` of all columns, which no added name can clash with."""
+    return docs.select(F.struct(*named(docs)).alias("row"), *needed)
+
+
 class KeyFilter:
     """A broadcast bitmap of evenly spread long hashes: says no only for those not in the table.
 
