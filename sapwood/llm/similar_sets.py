@@ -37,6 +37,21 @@ def _needed(size: Column, percent: int, extra: int) -> Column:
     return 1 + F.floor(smallest * extra / 100)
 
 
+def _links(shared: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect all ids with a common token, about as many as there are ids.
+
+    Linking a token's ids to their smallest would give an id one edge for each of its tokens'
+    smallest ids, of which large groups of copies have many.  So each id gets one edge, to the
+    smallest of these, and then only those ends are linked that meet in a token.
+    """
+    first = shared.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z")
+    ends = stage(shared.join(first, "token").groupBy("id").agg(F.min("a").alias("end")), "ends")
+    met = shared.join(ends, "id").select("token", "end").distinct()
+    apart = met.groupBy("token").agg(F.min("end").alias("a"), F.max("end").alias("z")).where("a < z")
+    return (ends.select(F.col("end").alias("a"), F.col("id").alias("b"))
+            .union(met.join(apart, "token").select("a", F.col("end").alias("b")).distinct()))
+
+
 def candidate_groups(prefixes: DataFrame, percent: int, extra: int,
                      block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Blocks of sets so that every pair with similarity of ``percent`` or more meets in one.
@@ -58,9 +73,7 @@ def candidate_groups(prefixes: DataFrame, percent: int, extra: int,
                       .alias("held"))
               .select("id", F.col("held.token").alias("token")))
     shared = stage(shared, "shared-tokens")
-    first = shared.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z")
-    edges = shared.join(first, "token").select("a", F.col("id").alias("b")).distinct()
-    grouped = stage(components(edges).join(prefixes.select("id", "size"), "id"), "groups")
+    grouped = stage(components(_links(shared)).join(prefixes.select("id", "size"), "id"), "groups")
     slices = (grouped.groupBy("component").agg(F.sum("size").alias("tokens"))
               .select("component", F.ceil(F.col("tokens") / block_tokens).cast("int").alias("slices")))
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
