@@ -26,15 +26,24 @@ def _spare(size, percent: int):
     return size * (100 - percent) // 100
 
 
+def _least(percent: int) -> int:
+    """Extra shared tokens to ask for at any size: different sets this similar share two or more."""
+    return int(percent >= 67)
+
+
 def prefix_sizes(sizes: np.ndarray, percent: int, extra: int) -> np.ndarray:
-    """Tokens to keep, smallest hash first, so that similar sets share ``1 + size * extra // 100``."""
-    return np.minimum(sizes, _spare(sizes, percent) + 1 + sizes * extra // 100)
+    """Tokens to keep, smallest hash first, so that similar sets share one and ``extra`` percent more.
+
+    Sets too small for that percentage to give a token share two all the same, so that a single
+    phrase that two lines have in common does not make them candidates.
+    """
+    return np.minimum(sizes, _spare(sizes, percent) + 1 + np.maximum(_least(percent), sizes * extra // 100))
 
 
 def _needed(size: Column, percent: int, extra: int) -> Column:
     """Prefix tokens that a set shares with any similar one, which may be smaller."""
     smallest = F.ceil(size * percent / 100)
-    return 1 + F.floor(smallest * extra / 100)
+    return 1 + F.greatest(F.lit(_least(percent)), F.floor(smallest * extra / 100))
 
 
 def _links(shared: DataFrame) -> DataFrame:
