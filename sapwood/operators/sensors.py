@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sapwood.functions.health import CRITICAL_BELOW, WARNING_BELOW
+
 # Temperatures that a failing probe reports instead of a measurement.
 FAULT_TEMPERATURES = (85.0, -127.0)
 
@@ -77,3 +79,55 @@ def plant_anomalies(archive: DataFrame, limit: float = 3.0) -> DataFrame:
             .withColumn("deviations", (F.col("value") - F.col("usual")) / F.col("spread"))
             .where(F.abs("deviations") > limit)
             .select("plant_id", "day", "measure", "value", "usual", "deviations"))
+
+
+def _hours() -> tuple[Column, Column]:
+    """Day and hour of a reading: windows over them split a sensor that sends very often."""
+    return F.to_date("recording_taken").alias("day"), F.hour("recording_taken").alias("hour")
+
+
+def sensor_silences(readings: DataFrame, plants: DataFrame, since: dt.datetime, as_of: dt.datetime,
+                    minutes: int = 10) -> DataFrame:
+    """Stretches of over ``minutes`` between ``since`` and ``as_of`` in which a stored plant's sensor sent nothing.
+
+    Neighbouring times are compared inside each hour, and each hour's first and last time with the
+    hours around it.  A plant without readings in the period has one silence that spans it.
+    """
+    begin, end = F.lit(since).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")
+    stored = plants.select("plant_id").distinct()
+    times = (readings.where((F.col("recording_taken") > begin) & (F.col("recording_taken") < end))
+             .select("plant_id", "recording_taken", *_hours()).distinct().join(stored, "plant_id", "left_semi"))
+    before = F.lag("recording_taken").over(Window.partitionBy("plant_id", "day", "hour").orderBy("recording_taken"))
+    inside = times.select("plant_id", before.alias("silent_from"), F.col("recording_taken").alias("silent_until"))
+    hours = times.groupBy("plant_id", "day", "hour").agg(F.min("recording_taken").alias("first"), F.max("recording_taken").alias("last"))
+    ends = stored.select("plant_id", F.explode(F.array(begin, end)).alias("first")).select("plant_id", "first", F.col("first").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("plant_id").orderBy("first"))
+    between = (hours.select("plant_id", "first", "last").union(ends)
+               .select("plant_id", earlier.alias("silent_from"), F.col("first").alias("silent_until")))
+    length = F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.col("silent_until")) / 60e6
+    return (inside.union(between).withColumn("minutes", length).where(F.col("minutes") > minutes)
+            .withColumn("still_silent", F.col("silent_until") == end))
+
+
+def critical_spells(cleaned: DataFrame) -> DataFrame:
+    """Each time a plant's soil turned critically dry, and when it was healthy again.
+
+    Takes cleaned readings; those of one plant and time count once, at their lowest moisture.  Every
+    reading is numbered by the healthy readings up to it, counted within hours and summed over
+    hours.  Critical readings with one number are one spell, which the next number's reading ends.
+    """
+    moments = (cleaned.groupBy("plant_id", "recording_taken").agg(F.min("moisture").alias("moisture"))
+               .select("*", *_hours()))
+    healthy = F.col("moisture") >= WARNING_BELOW
+    hour = Window.partitionBy("plant_id", "day", "hour")
+    hours = moments.groupBy("plant_id", "day", "hour").agg(F.count_if(healthy).alias("own"))
+    until = F.sum("own").over(Window.partitionBy("plant_id").orderBy("day", "hour"))
+    numbered = (moments.withColumn("within", F.count_if(healthy).over(hour.orderBy("recording_taken")))
+                .join(hours.select("plant_id", "day", "hour", (until - F.col("own")).alias("earlier")), ["plant_id", "day", "hour"])
+                .withColumn("number", F.col("earlier") + F.col("within")))
+    spells = (numbered.where(F.col("moisture") < CRITICAL_BELOW).groupBy("plant_id", "number")
+              .agg(F.min("recording_taken").alias("started"), F.min("moisture").alias("lowest_moisture")))
+    ends = numbered.where(healthy).select("plant_id", (F.col("number") - 1).alias("number"), F.col("recording_taken").alias("recovered_at"))
+    return spells.join(ends, ["plant_id", "number"], "left").select(
+        "plant_id", "started", "recovered_at",
+        (F.timestamp_diff("MICROSECOND", F.col("started"), F.col("recovered_at")) / 3600e6).alias("hours"), "lowest_moisture")

@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sapwood.operators import sensors
+from sapwood.operators import outliers, sensors
+from sapwood.plans.cleaning import CLEAN_OUTLIERS_SQL
 from sapwood.sources.archive import read_archive
 from sapwood.sources.tables import read_table
 
@@ -76,3 +77,44 @@ def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
 def plant_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Archived days on which a plant was far outside its own usual range."""
     return sensors.plant_anomalies(read_archive(spark, f"{root}/daily_summaries"))
+
+
+def sensor_silences(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 3, 2),
+                    as_of: dt.datetime = AS_OF, minutes: int = 10) -> DataFrame:
+    """Stretches in which a stored plant's sensor sent nothing."""
+    return sensors.sensor_silences(read_table(spark, root, "readings"), read_table(spark, root, "plants"), since, as_of, minutes)
+
+
+def critical_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each time a plant's soil turned critically dry, and how long it took to recover."""
+    return sensors.critical_spells(outliers.clean_outliers(read_table(spark, root, "readings")))
+
+
+SENSOR_SILENCES_SQL = """
+WITH times AS (
+    SELECT plant_id, recording_taken AS t FROM readings
+    WHERE recording_taken > TIMESTAMP '2026-03-02' AND recording_taken < TIMESTAMP '2026-03-05'
+      AND plant_id IN (SELECT plant_id FROM plants)
+    UNION SELECT plant_id, TIMESTAMP '2026-03-02' FROM plants
+    UNION SELECT plant_id, TIMESTAMP '2026-03-05' FROM plants
+),
+pairs AS (SELECT plant_id, lag(t) OVER (PARTITION BY plant_id ORDER BY t) AS silent_from, t AS silent_until FROM times)
+SELECT *, (epoch(silent_until) - epoch(silent_from)) / 60 AS minutes,
+       silent_until = TIMESTAMP '2026-03-05' AS still_silent
+FROM pairs WHERE silent_until - silent_from > INTERVAL 10 MINUTE
+"""
+
+CRITICAL_SPELLS_SQL = """
+WITH cleaned AS (""" + CLEAN_OUTLIERS_SQL + """),
+moments AS (SELECT plant_id, recording_taken AS t, min(moisture) AS m FROM cleaned GROUP BY ALL),
+turns AS (  -- critical and healthy readings, each with the kind of the one before
+    SELECT *, lag(m < 20) OVER (PARTITION BY plant_id ORDER BY t) AS was_critical FROM moments WHERE m < 20 OR m >= 40
+),
+spells AS (
+    SELECT plant_id, t AS started, (SELECT min(t) FROM turns h WHERE h.plant_id = s.plant_id AND h.t > s.t AND h.m >= 40) AS recovered_at
+    FROM turns s WHERE m < 20 AND was_critical IS DISTINCT FROM true
+)
+SELECT s.*, (epoch(recovered_at) - epoch(started)) / 3600 AS hours,
+       (SELECT min(m) FROM moments x WHERE x.plant_id = s.plant_id AND x.t >= started AND (recovered_at IS NULL OR x.t < recovered_at)) AS lowest_moisture
+FROM spells s
+"""

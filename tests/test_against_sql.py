@@ -48,6 +48,8 @@ CASES = [
     ("sensors", "watering_gaps"),
     ("sensors", "arrival_delays"),
     ("sensors", "plant_anomalies"),
+    ("sensors", "sensor_silences"),
+    ("sensors", "critical_spells"),
     ("payloads", "payload_validation"),
     ("payloads", "reject_error_payloads"),
     ("payloads", "flatten_payloads"),
