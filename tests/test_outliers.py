@@ -62,37 +62,37 @@ def test_moisture_fences_ignore_rows_that_fail_on_temperature(spark):
 
 
 def test_nulls_fail_their_own_stage(spark):
-    df = readings(spark, [(1, None, 60), (1, 21, None), (1, 22, 59), (1, 21, 60), (1, 22, 61)])
-    assert counts_of(df) == {(1, 1, 1)}
+    # Temperature quartiles 9 and 12; moisture of the other five: quartiles 32.5 and 36.5.
+    df = readings(spark, [(4, None, 35), (4, 8, None), (4, 9, 33), (4, 10, 36), (4, 12, 38), (4, 13, 31)])
+    assert counts_of(df) == {(4, 1, 1)}
 
 
 def test_row_extreme_in_both_measures_counts_once(spark):
-    df = readings(spark, [(1, 20, 60), (1, 21, 61), (1, 22, 59), (1, 90, 500), (1, 21, 60)])
-    assert counts_of(df) == {(1, 1, 0)}
+    # A frozen probe that also reads dry; temperature fences 3.25 and 8.25.
+    df = readings(spark, [(7, 5.5, 72), (7, 6, 75), (7, 7, 71), (7, -30, 4), (7, 6.5, 74), (7, 5, 73)])
+    assert counts_of(df) == {(7, 1, 0)}
 
 
 def test_constant_series_keeps_values_on_the_fence(spark):
-    df = readings(spark, [(1, 20, 50), (1, 20, 50), (1, 20, 50), (1, 20, 50), (1, 30, 50)])
+    df = readings(spark, [(2, 17.5, 41)] * 6 + [(2, 17.75, 41)])
     kept = outliers.clean_outliers(df)
-    assert kept.count() == 4
-    assert kept.filter(F.col("temperature") == 30).count() == 0
+    assert [r.temperature for r in kept.collect()] == [17.5] * 6
 
 
 def test_group_without_temperatures_fails_entirely(spark):
-    df = readings(spark, [(1, None, 60), (1, None, 61)])
-    assert counts_of(df) == {(1, 2, 0)}
+    df = readings(spark, [(3, None, 27), (3, None, 52), (3, None, 48)])
+    assert counts_of(df) == {(3, 3, 0)}
     fences = outliers.iqr_fences(df).first()
     assert fences.temperature_low is None and fences.moisture_low is None
 
 
 def test_null_time_rows_are_ignored_and_days_split_groups(spark):
-    df = readings(spark, [(1, 20, 60, 0), (1, 21, 61, 60 * 24), (1, 22, 59, 2)])
-    df = df.unionByName(spark.createDataFrame(
-        [(99, 1, None, 50.0, 20.0, None, 1)], schemas.READINGS))
+    two_days = 2 * 24 * 60
+    df = readings(spark, [(5, 12, 28, 15), (5, 17, 31, 90), (5, 14, 33, two_days)])
+    df = df.unionByName(spark.createDataFrame([(61, 5, None, 44.0, 16.5, None, 8)], schemas.READINGS))
     days = {(r.plant_id, r.day) for r in outliers.outlier_counts(df).collect()}
-    assert days == {(1, dt.date(2026, 3, 2)), (1, dt.date(2026, 3, 3))}
-    kept = outliers.clean_outliers(df)
-    assert kept.filter(F.col("id") == 99).count() == 0
+    assert days == {(5, dt.date(2026, 3, 2)), (5, dt.date(2026, 3, 4))}
+    assert {r.id for r in outliers.clean_outliers(df).collect()} == {1, 2, 3}
 
 
 def test_kept_plus_removed_equals_timed_rows(spark, sf001):
@@ -105,10 +105,10 @@ def test_kept_plus_removed_equals_timed_rows(spark, sf001):
 
 
 def test_summary_needs_both_names_but_keeps_empty_text(spark):
-    df = readings(spark, [(1, 20, 60), (1, 21, 61), (2, 20, 60), (3, 21, 61), (4, 20, 60)])
-    named = plants(spark, [(1, None, "C", None), (2, "", "C", None), (3, "S", None, None)])
+    df = readings(spark, [(11, 6, 81), (11, 9, 77), (12, 14, 66), (13, 25, 54), (14, 3, 48)])
+    named = plants(spark, [(11, None, "Rush", None), (12, "", "Reed", None), (13, "Carex", None, None)])
     rows = summary.daily_summary(df, named).collect()
-    assert [(r.plant_id, r.scientific_name) for r in rows] == [(2, "")]
+    assert [(r.plant_id, r.scientific_name, r.avg_moisture) for r in rows] == [(12, "", 66.0)]
 
 
 @pytest.mark.parametrize("values,expected", [((0.54, 0.55), 0.55), ((1.01, 1.02), 1.01),
