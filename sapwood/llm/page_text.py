@@ -1,20 +1,23 @@
 """The visible text of web pages, laid out as a reader sees it.
 
 A tree builder supplies the end tags that HTML lets authors leave out and knows which elements
-never show.  Each element is laid out when it closes and handed to its parent, so deep nesting
-costs no recursion: paragraphs and headings stand apart by an empty line, list items carry their
-mark and indent, and the cells of a table line up in columns.
+never show.  Text is laid out as it is read, so deep nesting costs no recursion: paragraphs and
+headings stand apart by an empty line, list items carry their mark and indent, and the cells of a
+table, each with its own blocks and lists, line up in columns.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sapwood.llm.page_layout import Flow, Grid
 from sapwood.llm.staging import table
 
 _UNSEEN = frozenset("head script style template noscript title iframe object datalist".split())
@@ -29,9 +32,9 @@ _BLOCKS = _SPACED | frozenset(
     "figcaption details summary thead tbody tfoot tr td th hr option text".split())
 # An opening tag ends these open elements, as far as the nearest of the limits.
 _CLOSES = {
-    "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
-    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
-    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "td", "th"])),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl", "td", "th"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl", "td", "th"])),
     "td": (frozenset(["td", "th"]), frozenset(["table"])),
     "th": (frozenset(["td", "th"]), frozenset(["table"])),
     "tr": (frozenset(["tr"]), frozenset(["table"])),
@@ -41,133 +44,145 @@ _CLOSES = {
     "option": (frozenset(["option"]), frozenset(["select"])),
     "body": (frozenset(["head"]), frozenset()),
 }
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-_WHITE = re.compile(r"[ \t\r\n\f]+")
+# An end tag reaches no further out than a table, and a block ends no paragraph outside these.
+_HOLD_END_TAGS = frozenset(["table"])
+_HOLD_PARAGRAPHS = frozenset(["td", "th", "table", "li", "div", "button", "foreignobject"])
+_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*([a-z-]+)", re.I)
+_TABLE_LEVELS = 8  # tables nested deeper are read as plain blocks
 
 
-class _Element:
-    """An open element with what it has gathered: running text, finished blocks, table rows."""
+class _Element(NamedTuple):
+    """An open element; ``gone`` and ``veiled`` text doesn't show, ``kept`` text keeps its white space."""
 
-    __slots__ = ("tag", "hidden", "kept", "block", "inline", "parts", "rows", "count")
+    tag: str
+    gone: bool = False
+    veiled: bool = False
+    kept: bool = False
+    role: str = ""  # "grid", "cell" or "item" if closing it ends one
+    spans: tuple[int, int] = (1, 1)
 
-    def __init__(self, tag: str, hidden: bool, kept: bool, start: int = 1):
-        self.tag, self.hidden, self.kept, self.block = tag, hidden, kept, tag in _BLOCKS
-        self.inline: list[str] = []
-        self.parts: list[tuple[str, bool]] = []
-        self.rows: list[list[str]] = []
-        self.count = start
 
-    def end_line(self) -> None:
-        text = "".join(self.inline)
-        self.inline.clear()
-        if not self.kept:
-            text = "\n".join(line.strip(" ") for line in re.sub(r" {2,}", " ", text).split("\n")).strip("\n")
-        if text.strip():
-            self.parts.append((text.strip("\n"), False))
-
-    def text(self) -> str:
-        self.end_line()
-        out: list[str] = []
-        apart = False
-        for part, spaced in self.parts:
-            if out:
-                out.append("\n\n" if spaced or apart else "\n")
-            out.append(part)
-            apart = spaced
-        return "".join(out)
-
-
-def _aligned(rows: list[list[str]]) -> str:
-    widths = [max(len(row[i]) for row in rows if len(row) > i) for i in range(max(map(len, rows)))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+def _number(given: str | None, default: int, most: int = 10**9) -> int:
+    return min(int(given), most) if given and re.fullmatch(r"-?[0-9]{1,9}", given.strip()) else default
 
 
 class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("html", False, False)]
+        self.open = [_Element("html")]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag's open elements
+        self.flows = [Flow()]
+        self.grids: list[Grid] = []
+        self.numbers: list[int] = []  # the next item's, for each open list
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
-    def _holder(self) -> _Element:
-        return next(e for e in reversed(self.open) if e.block)
+    def _last(self, tags: frozenset[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def _close_open(self, tags: frozenset[str], limits: frozenset[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in limits:
-                return
-            if self.open[at].tag in tags:
-                self._close_to(at)
-                return
-
-    def _close_to(self, at: int) -> None:
+        at = self._last(tags)
+        if at > self._last(limits - tags):
+            self.close_to(at)
+
+    def close_to(self, at: int) -> None:
         while len(self.open) > at:
-            self._finish(self.open.pop())
+            done = self.open.pop()
+            self.places[done.tag].pop()
+            if not done.gone:
+                self._finish(done)
 
     def _finish(self, done: _Element) -> None:
-        if not done.block or done.hidden:
-            return
-        parent, text = self._holder(), done.text()
-        if done.tag in ("td", "th"):
-            row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), parent)
-            if not row.rows:
-                row.rows.append([])
-            row.rows[-1].append(_WHITE.sub(" ", text))
-            return
-        if done.tag in ("tr", "thead", "tbody", "tfoot") and done.rows:
-            parent.rows += done.rows
-        elif done.rows:
-            text = "\n".join(filter(None, [text, _aligned(done.rows)]))
-        if done.tag == "li":
-            holder = next((e for e in reversed(self.open) if e.tag in ("ul", "ol")), None)
-            mark = "- "
-            if holder is not None and holder.tag == "ol":
-                mark = f"{holder.count}. "
-                holder.count += 1
-            text = mark + text.replace("\n", "\n" + " " * len(mark)) if text else ""
-        if text:
-            parent.end_line()
-            nested = done.tag in ("ul", "ol") and parent.tag == "li"
-            parent.parts.append((text, done.tag in _SPACED and not nested))
+        if done.role == "cell":
+            text = self.flows.pop().text()
+            self.grids[-1].add(text, *done.spans)
+        elif done.role == "grid":
+            text = self.grids.pop().text()
+            if text:
+                self.flows[-1].add_block(text)
+            self.flows[-1].end_line(2)
+        elif done.role == "item":
+            self.flows[-1].close_item()
+        elif done.tag in _BLOCKS:
+            if done.tag in ("ul", "ol"):
+                self.numbers.pop()
+            elif done.tag in ("thead", "tbody", "tfoot") and self._in_grid():
+                self.grids[-1].end_group()
+            self.flows[-1].end_line(self._gap(done.tag))
+
+    def _gap(self, tag: str) -> int:
+        nested = tag in ("ul", "ol") and self._last(frozenset(["li"])) > self._last(frozenset(["td", "th"]))
+        return 2 if tag in _SPACED and not nested else 1
+
+    def _in_grid(self) -> bool:
+        """Whether the innermost open table is laid out in columns."""
+        return bool(self.places["table"]) and self.open[self.places["table"][-1]].role == "grid"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html",):
+        if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in _IN_HEAD:
-            self._close_to(len(self.open) - 1)
+            self.close_to(len(self.open) - 1)
         if tag in _CLOSES:
             self._close_open(*_CLOSES[tag])
         if tag in _BLOCKS and tag not in ("option", "text"):
-            self._close_open(frozenset(["p"]), frozenset(["td", "th", "table", "li", "div", "button", "foreignobject"]))
-        holder = self._holder()
-        if tag in ("br", "hr"):
-            holder.inline.append("\n")
+            self._close_open(frozenset(["p"]), _HOLD_PARAGRAPHS)
+        outer = self.open[-1]
         if tag in _EMPTY:
+            if not outer.gone and tag == "br":
+                self.flows[-1].line_break()
+            elif not outer.gone and tag == "hr":
+                self.flows[-1].end_line()
             return
         given = dict(attrs)
-        hidden = (self.open[-1].hidden or tag in _UNSEEN or "hidden" in given
-                  or bool(_HIDING.search(given.get("style") or ""))
-                  or tag in _UNDRAWN and any(e.tag in ("svg", "math") for e in self.open))
-        start = given.get("start") or "1"
-        if tag in _BLOCKS and not hidden:
-            holder.end_line()
-        self.open.append(_Element(tag, hidden, holder.kept or tag in ("pre", "textarea"),
-                                  int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1))
+        style = given.get("style") or ""
+        display, visibility = _DISPLAY.findall(style), _VISIBILITY.findall(style)
+        gone = (outer.gone or tag in _UNSEEN
+                or (display[-1].lower() == "none" if display else "hidden" in given)
+                or tag in _UNDRAWN and bool(self.places["svg"] or self.places["math"]))
+        veiled = visibility[-1].lower() in ("hidden", "collapse") if visibility else outer.veiled
+        role = "" if gone else self._begin(tag, given)
+        spans = (max(_number(given.get("colspan"), 1, 1000), 1), max(_number(given.get("rowspan"), 1, 65534), 0))
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(tag, gone, veiled, outer.kept or tag in ("pre", "textarea"), role, spans))
+
+    def _begin(self, tag: str, given: dict[str, str | None]) -> str:
+        """Prepare the layout for a visible element; returns its role."""
+        if tag not in _BLOCKS:
+            return ""
+        if tag in ("td", "th") and self._in_grid():
+            self.flows.append(Flow())
+            return "cell"
+        if tag == "tr" and self._in_grid():
+            self.grids[-1].open_row()
+            return ""
+        self.flows[-1].end_line(self._gap(tag))
+        if tag == "table" and len(self.grids) < _TABLE_LEVELS:
+            self.grids.append(Grid())
+            return "grid"
+        if tag in ("ul", "ol"):
+            self.numbers.append(_number(given.get("start"), 1))
+        if tag != "li":
+            return ""
+        mark = "- "
+        if self._last(frozenset(["ol"])) > self._last(frozenset(["ul"])) and self.numbers:
+            number = _number(given.get("value"), self.numbers[-1])
+            self.numbers[-1] = number + 1
+            mark = f"{number}. "
+        self.flows[-1].open_item(mark)
+        return "item"
 
     def handle_endtag(self, tag: str) -> None:
-        limits = frozenset() if tag in ("table", "body", "html") else frozenset(["table"]) - {tag}
         if tag not in ("html", "body"):
-            self._close_open(frozenset([tag]), limits)
+            self._close_open(frozenset([tag]), _HOLD_END_TAGS)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
-            self._close_to(len(self.open) - 1)
-        if self.open[-1].hidden:
-            return
-        holder = self._holder()
-        text = data if self.open[-1].kept else _WHITE.sub(" ", data)
-        holder.inline.append(text)
+            self.close_to(len(self.open) - 1)
+        if not self.open[-1].gone and not self.open[-1].veiled:
+            self.flows[-1].add(data, self.open[-1].kept)
 
 
 def page_text(html: str | None) -> str | None:
@@ -177,9 +192,8 @@ def page_text(html: str | None) -> str | None:
     page = _Page()
     page.feed(html)
     page.close()
-    page._close_to(1)
-    root = page.open[0]
-    return "\n".join(filter(None, [root.text(), _aligned(root.rows) if root.rows else ""]))
+    page.close_to(1)
+    return page.flows[0].text()
 
 
 def with_page_text(pages: DataFrame) -> DataFrame:
