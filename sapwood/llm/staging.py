@@ -65,24 +65,30 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)`` of long ids.
 
     Returns ``(id, component)`` for every id in an edge, the component named by its smallest
-    id.  Each round takes the smallest label among a node's neighbours and then its label's own
-    label, so the rounds follow the logarithm of the longest path.  Self loops are allowed.
+    id.  Self loops are allowed.  Each round merges every node into that of its neighbours (or
+    itself) which comes first in a scattered order, and goes on with the edges left between
+    merged nodes.  These shrink by about half a round even on long chains, so all rounds
+    together cost little more than the first.
     """
-    both = stage(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = stage(both.groupBy(F.col("a").alias("id"))
-                   .agg(F.min("b").alias("near"))
-                   .select("id", F.least("id", "near").alias("component")), "labels")
-    while True:
-        near = (both.join(labels.withColumnRenamed("id", "b"), "b")
-                .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near")))
-        hooked = labels.join(near, "id").select(
-            "id", F.least("component", "near").alias("next"), F.col("component").alias("was"))
-        above = labels.select(F.col("id").alias("next"), F.col("component").alias("above"))
-        after = stage(hooked.join(above, "next")
-                      .select("id", F.least("next", "above").alias("component"), "was"), "labels")
-        labels = after.select("id", "component")
-        if after.where("component != was").isEmpty():
-            return labels
+    edges = stage(edges.select("a", "b").distinct(), "edges")
+    moves = []
+    while not moves or not edges.isEmpty():
+        ends = edges.union(edges.select("b", "a"))
+        near = F.min(F.struct(F.xxhash64("b").alias("place"), "b")).alias("near")
+        moves.append(stage(ends.groupBy(F.col("a").alias("id")).agg(near).select(
+            "id", F.when(F.col("near.place") < F.xxhash64("id"), F.col("near.b")).otherwise(F.col("id")).alias("to")),
+            "moves"))
+        a, b = (moves[-1].select(F.col("id").alias(end), F.col("to").alias(f"to_{end}")) for end in "ab")
+        edges = stage(edges.where("a != b").join(a, "a").join(b, "b").where("to_a != to_b")
+                      .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+                      .distinct(), "edges")
+    merged = moves.pop()
+    while moves:
+        further = merged.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        merged = moves.pop().join(further, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
+    merged = stage(merged, "merged")
+    names = merged.groupBy("to").agg(F.min("id").alias("component"))
+    return merged.join(names, "to").select("id", "component")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
