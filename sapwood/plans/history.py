@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sapwood.operators import history
+from sapwood.operators import forecast, history
 from sapwood.plans.cleaning import DAILY_SUMMARY_SQL
 from sapwood.sources.archive import read_archive
 from sapwood.sources.tables import read_readings, read_table
@@ -164,3 +164,33 @@ UNION ALL
 SELECT plant_id, day, common_name, avg_temperature, avg_moisture, 'live' FROM summary
 WHERE day BETWEEN DATE '2026-02-26' AND DATE '2026-03-04' AND day NOT IN (SELECT day FROM held)
 """
+
+
+def moisture_forecast(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 2, 16)) -> DataFrame:
+    """Each plant's expected moisture for the coming day, beside the forecasts for archived days."""
+    return forecast.moisture_forecast(history.archive_scan(_archive(spark, root)),
+                                      read_table(spark, root, "plants"), first_day)
+
+
+MOISTURE_FORECAST_SQL = """
+WITH days AS (
+    SELECT DISTINCT plant_id, CAST(partition_0 || '-' || partition_1 || '-' || partition_2 AS DATE) AS day, avg_moisture
+    FROM daily_summaries WHERE plant_id IS NOT NULL
+),
+wanted AS (
+    SELECT * FROM days
+    UNION ALL
+    SELECT DISTINCT plant_id, (SELECT max(day) + 1 FROM days), NULL FROM days
+    WHERE plant_id IN (SELECT plant_id FROM plants)
+),
+f AS (
+    SELECT plant_id, day, avg_moisture AS actual_moisture,
+           median(avg_moisture) OVER (PARTITION BY plant_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+               AS predicted_moisture
+    FROM wanted
+)
+SELECT plant_id, day, predicted_moisture, actual_moisture,
+       CASE WHEN predicted_moisture < 20 THEN 'Critical' WHEN predicted_moisture < 40 THEN 'Warning'
+            ELSE 'Healthy' END AS predicted_status
+FROM f WHERE predicted_moisture IS NOT NULL AND day >= DATE '2026-02-16'
+"""
