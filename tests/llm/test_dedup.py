@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import tempfile
+import time
+from pathlib import Path
 
 import numpy as np
 
@@ -136,3 +140,17 @@ def test_empty_tables_give_empty_results(frame):
     for apply in (ngram_join.near_duplicates, ngram_join.keep_one_of_each, line_dedup.dedup_lines,
                   substring_dedup.without_repeated_passages, quality_rules.keep_good):
         assert apply(docs).count() == 0
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+
+    def shuffled():
+        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    rows = staging.stage(spark.range(1000).groupBy("id").count(), "counts")
+    end = time.monotonic() + 10
+    while (left := shuffled() - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert rows.count() == 1000 and not left
