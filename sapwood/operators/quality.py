@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,6 +96,19 @@ def table_profile(tables: Mapping[str, DataFrame], stored: Mapping[str, StructTy
 
 VALUE_COLUMNS = ("plant_id", "recording_taken", "moisture", "temperature", "last_watered",
                  "botanist_id")
+ROWS_PER_TASK = 500_000
+
+
+def grouped_by_values(readings: DataFrame) -> GroupedData:
+    """Readings grouped by every column but the id (nulls equal), about ``ROWS_PER_TASK`` to a task.
+
+    Nearly every reading is a group of its own, and a task holds all its groups in memory, so the
+    number of tasks follows the number of readings.
+    """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism,
+                -(-readings.count() // ROWS_PER_TASK))
+    return (readings.withColumn("_spread", F.hash(*VALUE_COLUMNS)).repartition(tasks, "_spread")
+            .groupBy("_spread", *VALUE_COLUMNS))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
@@ -103,7 +116,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
     Grouping treats nulls as equal, which is the null-safe equality wanted.
     """
-    return (readings.groupBy(*VALUE_COLUMNS)
+    return (grouped_by_values(readings)
             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).cast("long").alias("copies"))
             .filter(F.col("copies") >= 2)
             .select("first_id", *VALUE_COLUMNS, "copies"))

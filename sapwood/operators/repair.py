@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sapwood.operators.quality import VALUE_COLUMNS
+from sapwood.operators.quality import VALUE_COLUMNS, grouped_by_values
 
 KEPT = "kept"
 
@@ -28,7 +28,7 @@ def with_merged_botanists(readings: DataFrame, botanists: DataFrame) -> DataFram
 
 def without_copies(readings: DataFrame) -> DataFrame:
     """One reading, that of smallest id, for all that are equal in every other column."""
-    return readings.groupBy(*VALUE_COLUMNS).agg(F.min("id").alias("id")).select("id", *VALUE_COLUMNS)
+    return grouped_by_values(readings).agg(F.min("id").alias("id")).select("id", *VALUE_COLUMNS)
 
 
 def with_status(readings: DataFrame, plants: DataFrame, botanists: DataFrame) -> DataFrame:
